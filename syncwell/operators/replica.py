@@ -66,7 +66,7 @@ def key_summary(events: DataFrame, delete_positions: DataFrame | None = None) ->
     they may occur, pass ``delete_positions`` (one row per distinct delete) for the count.
     """
     last = events.groupBy(*KEY).agg(
-        F.max_by(F.struct((~F.col("is_delete")).alias("is_update"), F.col("value")), F.col("ord")).alias("last")
+        F.max_by(F.struct((~F.col("is_delete")).alias("is_update"), F.col("value"), F.col("ord")), F.col("ord")).alias("last")
     )
     if delete_positions is None:
         counts = events.groupBy(*KEY).agg(F.count_if(F.col("is_delete")).alias("deletes"))
@@ -79,9 +79,20 @@ def key_summary(events: DataFrame, delete_positions: DataFrame | None = None) ->
         F.coalesce(F.col("deletes"), F.lit(0)).alias("deletes"),
         F.col("last.is_update").alias("last_is_update"),
         F.col("last.value").alias("last_value"),
+        F.col("last.ord").alias("last_ord"),
     )
 
 
+def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Summary of two disjoint sets of events: deletes add up, the last event is the greater by
+    order, wherever it arrived."""
+    both = earlier.unionByName(later)
+    return both.groupBy(*KEY).agg(
+        F.sum("deletes").alias("deletes"),
+        F.max_by(F.struct("last_is_update", "last_value", "last_ord"), "last_ord").alias("l"),
+    ).select(*KEY, "deletes", "l.last_is_update", "l.last_value", "l.last_ord")
+
+
 def _fresh_ids(new_rows: DataFrame, replica: DataFrame, catalog: DataFrame) -> DataFrame:
     """Gives new rows ``record_no`` = current maximum + a deterministic sequence number and
     ``id`` = ``<module prefix>x<record_no>``, so a retried batch produces the same ids."""
