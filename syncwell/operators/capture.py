@@ -69,7 +69,7 @@ def sync_entries(responses: DataFrame) -> DataFrame:
     elements must be objects with a string id (phase 0), deleted elements strings (phase 1); pos
     is the 0-based place in the list.  Both lists are unpacked in one pass over the body.
     """
-    v = J.parse(F.col("body"))
+    v = F.col("_v")
 
     def entries(path: str, phase: int):
         arr = F.try_variant_get(v, path, "array<variant>")
@@ -79,7 +79,8 @@ def sync_entries(responses: DataFrame) -> DataFrame:
 
     both = F.flatten(F.filter(F.array(entries("$.updated", 0), entries("$.deleted", 1)), lambda a: a.isNotNull()))
     exploded = (
-        responses.where(J.json_kind(F.col("body")) == "object")
+        responses.withColumn("_v", J.parse(F.col("body")))
+        .where(J.json_kind(F.col("body"), F.col("_v")) == "object")
         .select("poll_id", "polled_at", F.explode(both).alias("e"))
         .select("poll_id", "polled_at", "e.phase", "e.pos", "e.elem")
     )

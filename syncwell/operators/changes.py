@@ -35,8 +35,8 @@ def decode_keys(messages: DataFrame) -> DataFrame:
     """Adds ``operation``, ``module`` and ``reason`` decoded from the key against the fixed key
     schema.  ``reason`` is 'null', 'invalid_json', 'not_object', 'unknown_field', 'wrong_type' or
     null when the key fits; the decoded texts are null unless it fits."""
-    k = J.parse(F.col("key"))
-    obj = J.as_object(k)
+    parsed = messages.withColumn("_k", J.parse(F.col("key"))).withColumn("_kobj", J.as_object(F.col("_k")))
+    k, obj = F.col("_k"), F.col("_kobj")
     extra = F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(f) for f in KEY_FIELDS]))) > 0
     op_v = F.try_element_at(obj, F.lit("operation"))
     mod_v = F.try_element_at(obj, F.lit("module"))
@@ -51,9 +51,10 @@ def decode_keys(messages: DataFrame) -> DataFrame:
         .when(wrong, "wrong_type")
     )
     return (
-        messages.withColumn("reason", reason)
+        parsed.withColumn("reason", reason)
         .withColumn("operation", F.when(F.col("reason").isNull(), J.variant_text(op_v)))
         .withColumn("module", F.when(F.col("reason").isNull(), J.variant_text(mod_v)))
+        .drop("_k", "_kobj")
     )
 
 
@@ -91,8 +92,11 @@ def route_changes(messages: DataFrame, mappings: DataFrame) -> DataFrame:
     exactly 'update' or 'delete' -> skip; a null or unmapped module -> 'unmapped_module'; an update
     needs an object value with a string id and a delete a JSON string value -> 'bad_value'.
     """
-    k = J.parse(F.col("key"))
-    obj = J.as_object(k)
+    parsed = (
+        messages.withColumn("_kobj", J.as_object(J.parse(F.col("key"))))
+        .withColumn("_v", J.parse(F.col("value")))
+    )
+    obj = F.col("_kobj")
     extra = F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(f) for f in KEY_FIELDS]))) > 0
     op_v = F.try_element_at(obj, F.lit("operation"))
     mod_v = F.try_element_at(obj, F.lit("module"))
@@ -101,19 +105,21 @@ def route_changes(messages: DataFrame, mappings: DataFrame) -> DataFrame:
         obj.isNull() | extra | (J.member_kind(op_v) != "string")
         | ~(mod_k.isNull() | mod_k.isin("string", "null"))
     )
-    decoded = messages.select(
-        "*",
-        bad_key.alias("_bad_key"),
+    v = F.col("_v")
+    decoded = parsed.select(
+        *messages.columns,
+        F.coalesce(bad_key, F.lit(True)).alias("_bad_key"),
         J.variant_text(op_v).alias("_op"),
         J.variant_text(mod_v).alias("_module"),
-    ).withColumn("_bad_key", F.coalesce("_bad_key", F.lit(True)))
+        J.string_member(v, "id").alias("_update_id"),
+        F.when(J.json_kind(F.col("value"), v) == "string", v.cast("string")).alias("_delete_id"),
+    )
 
     joined = decoded.join(
         mapping_table(mappings).withColumnRenamed("module", "_module"), "_module", "left"
     )
-    v = J.parse(F.col("value"))
-    update_id = J.string_member(v, "id")
-    delete_id = F.when(J.json_kind(F.col("value"), v) == "string", v.cast("string"))
+    update_id = F.col("_update_id")
+    delete_id = F.col("_delete_id")
     op = F.col("_op")
     reason = (
         F.when(F.col("_bad_key"), "bad_key")
@@ -136,7 +142,7 @@ def route_changes(messages: DataFrame, mappings: DataFrame) -> DataFrame:
             "source_id",
             F.when(F.col("_bad_key"), None).when(op == "update", update_id).when(op == "delete", delete_id),
         )
-        .drop("_bad_key", "_op", "_module")
+        .drop("_bad_key", "_op", "_module", "_update_id", "_delete_id")
     )
 
 
@@ -145,24 +151,22 @@ def routed_positions(routed: DataFrame) -> DataFrame:
     return routed.select(*POSITION, "action", "reason", "module", "source_id").dropDuplicates(POSITION)
 
 
-def mapped_fields(value: Column, copy_fields: Column, match_field: Column, source_id: Column,
-                  owner: str) -> Column:
-    """Replica field set of an update: each copy field from the value as text (absent or null
-    gives null), then the owner, then the match field set to the source id.  Later entries win.
-    Returns a ``map<string,variant>``."""
-    vm = J.as_object(J.parse(value))
-    copied = maps.text_values(maps.pick(vm, copy_fields))
+def with_mapped_fields(df: DataFrame, value: str, owner: str, out: str = "mapped") -> DataFrame:
+    """Adds ``out``, the replica field set (``map<string,variant>``) of the update payload in
+    column ``value``: each of ``copy_fields`` as text (absent or null gives null), then the owner,
+    then ``match_field`` set to ``source_id``.  Later entries win."""
+    parsed = df.withColumn("_vm", J.as_object(J.parse(F.col(value))))
+    copied = maps.text_values(maps.pick(F.col("_vm"), F.col("copy_fields")))
     with_owner = maps.set_entry(copied, F.lit(OWNER_FIELD), F.lit(owner).cast("variant"))
-    return maps.set_entry(with_owner, match_field, source_id.cast("variant"))
+    mapped = maps.set_entry(with_owner, F.col("match_field"), F.col("source_id").cast("variant"))
+    return parsed.withColumn(out, mapped).drop("_vm")
 
 
 def map_fields(routed: DataFrame, owner: str) -> DataFrame:
     """Replica field set of every accepted update, one row per message position."""
-    ups = routed.where(F.col("action") == "upsert")
-    fields = mapped_fields(F.col("value"), F.col("copy_fields"), F.col("match_field"), F.col("source_id"), owner)
-    return ups.select(
-        *POSITION, "module", "source_id", J.to_json_keep_nulls(fields).alias("fields")
-    ).dropDuplicates(POSITION)
+    ups = routed.where(F.col("action") == "upsert").dropDuplicates(POSITION)
+    return with_mapped_fields(ups, "value", owner).select(
+        *POSITION, "module", "source_id", J.to_json_keep_nulls(F.col("mapped")).alias("fields"))
 
 
 def tag_modules(records: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from ..functions import maps
 from ..functions.ids import sequence_numbers
 from ..functions.joins import bounded_broadcast
 from ..sources.tables import POSITION
-from .changes import mapped_fields, mapping_table
+from .changes import mapping_table, with_mapped_fields
 
 KEY = ["module", "source_id"]
 REPLICA_COLUMNS = ["module", "id", "record_no", "source_id", "fields"]
@@ -58,25 +58,21 @@ def first_rows(keyed: DataFrame) -> DataFrame:
     )
 
 
-def key_summary(events: DataFrame, delete_positions: DataFrame | None = None) -> DataFrame:
-    """Per (module, source id): ``deletes`` and the last event (``last_is_update``, ``last_value``).
+def key_summary(events: DataFrame) -> DataFrame:
+    """Per (module, source id): ``deletes`` and the last event (``last_is_update``,
+    ``last_value``, ``last_ord``), in one aggregation pass.
 
     ``events`` has ``module, source_id, is_delete, value, ord``; ``ord`` is a sortable struct that
-    is unique per event.  Exact copies of an event (same ``ord``) do not change ``max_by``; when
-    they may occur, pass ``delete_positions`` (one row per distinct delete) for the count.
+    identifies the event, so exact copies of a message share it.  Copies cannot change ``max_by``,
+    and deletes are counted as distinct ``ord`` values.  Both aggregates are partial: update rows
+    collapse per key on the map side, so the shuffles carry one row per key (and per distinct
+    delete) rather than the messages themselves.
     """
-    last = events.groupBy(*KEY).agg(
-        F.max_by(F.struct((~F.col("is_delete")).alias("is_update"), F.col("value"), F.col("ord")), F.col("ord")).alias("last")
-    )
-    if delete_positions is None:
-        counts = events.groupBy(*KEY).agg(F.count_if(F.col("is_delete")).alias("deletes"))
-        joined = last.join(counts, KEY)
-    else:
-        counts = delete_positions.groupBy(*KEY).agg(F.count(F.lit(1)).alias("deletes"))
-        joined = last.join(counts, KEY, "left")
-    return joined.select(
+    last = F.max_by(F.struct((~F.col("is_delete")).alias("is_update"), F.col("value"), F.col("ord")), F.col("ord"))
+    deletes = F.count_distinct(F.when(F.col("is_delete"), F.col("ord")))
+    return events.groupBy(*KEY).agg(last.alias("last"), deletes.alias("deletes")).select(
         *KEY,
-        F.coalesce(F.col("deletes"), F.lit(0)).alias("deletes"),
+        F.col("deletes").cast("long").alias("deletes"),
         F.col("last.is_update").alias("last_is_update"),
         F.col("last.value").alias("last_value"),
         F.col("last.ord").alias("last_ord"),
@@ -124,7 +120,7 @@ def replay(replica: DataFrame, summary: DataFrame, mappings: DataFrame, catalog:
         .withColumn("rank", F.row_number().over(w))
         .withColumn("n", F.count(F.lit(1)).over(w_all))
     )
-    ev = summary.join(mapping_table(mappings), "module", "inner")
+    ev = with_mapped_fields(summary.join(mapping_table(mappings), "module", "inner"), "last_value", owner)
     j = ranked.drop("copy_fields", "match_field").join(ev, KEY, "full_outer")
 
     d = F.coalesce(F.col("deletes"), F.lit(0))
@@ -134,7 +130,7 @@ def replay(replica: DataFrame, summary: DataFrame, mappings: DataFrame, catalog:
     overlay_here = has_row & (rank == d + 1) & upd
     removed = has_row & (rank <= d)
     insert_here = upd & (~has_row | ((rank == F.col("n")) & (d >= F.col("n"))))
-    mapped = mapped_fields(F.col("last_value"), F.col("copy_fields"), F.col("match_field"), F.col("source_id"), owner)
+    mapped = F.col("mapped")
 
     kept = j.where(has_row & ~removed).select(
         "module", "id", "record_no", "source_id",
@@ -146,19 +142,15 @@ def replay(replica: DataFrame, summary: DataFrame, mappings: DataFrame, catalog:
     return kept.unionByName(loose).unionByName(new_rows)
 
 
-def change_events(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted change messages as replay events, plus one row per distinct delete position.
-    Copies of a message are not removed from the events (they cannot change ``max_by``); only the
-    slim delete positions are de-duplicated."""
+def change_events(routed: DataFrame) -> DataFrame:
+    """Accepted change messages as replay events; copies keep their shared ``ord``."""
     acc = routed.where(F.col("action").isin("upsert", "delete"))
-    events = acc.select(
+    return acc.select(
         *KEY,
         (F.col("action") == "delete").alias("is_delete"),
-        F.col("value"),
+        F.when(F.col("action") == "upsert", F.col("value")).alias("value"),
         F.struct("timestamp", "partition", "offset", "topic").alias("ord"),
     )
-    deletes = acc.where(F.col("action") == "delete").select(*KEY, *POSITION).distinct()
-    return events, deletes
 
 
 def resolve_deletes(routed: DataFrame, replica: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -186,10 +178,11 @@ def upsert_records(replica: DataFrame, commands: DataFrame, catalog: DataFrame)
     keyed = replica.select("module", "id", "record_no", "fields", "source_id")
     w = Window.partitionBy(*KEY).orderBy("record_no")
     ranked = keyed.where(F.col("source_id").isNotNull()).withColumn("rank", F.row_number().over(w))
-    j = ranked.join(last, KEY, "full_outer")
+    j = ranked.join(last, KEY, "full_outer") \
+        .withColumn("_patch", J.as_object(J.parse(F.col("new_fields")))) \
+        .withColumn("_base", J.as_object(J.parse(F.col("fields"))))
     has_row = F.col("record_no").isNotNull()
-    patch = J.as_object(J.parse(F.col("new_fields")))
-    base = J.as_object(J.parse(F.col("fields")))
+    patch, base = F.col("_patch"), F.col("_base")
     kept = j.where(has_row).select(
         "module", "id", "record_no", "source_id",
         F.when((F.col("rank") == 1) & F.col("new_fields").isNotNull(),

@@ -15,6 +15,7 @@ from ..functions import jsonval as J
 from ..functions import maps
 from ..functions.ids import id_prefix, record_number, sequence_numbers
 from ..functions.joins import bounded_broadcast
+from ..functions.lineage import materialize
 from ..functions.times import parse_utc_seconds
 from ..sources.tables import POSITION
 
@@ -35,8 +36,9 @@ def route_requests(messages: DataFrame, topics: dict[str, str] | None = None) ->
     """Adds ``action`` (lookup, create, revise, ignore or reject), ``reason`` and the seven
     decoded key fields to every message row (copies included)."""
     t = {**DEFAULT_TOPICS, **(topics or {})}
-    k = J.parse(F.col("key"))
-    obj = J.as_object(k)
+    messages_in = messages
+    messages = messages.withColumn("_kobj", J.as_object(J.parse(F.col("key"))))
+    obj = F.col("_kobj")
     extra = F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(f) for f in KEY_FIELDS]))) > 0
     wrong = F.exists(F.map_values(obj), lambda v: ~J.member_kind(v).isin("string", "null"))
     bad_key = F.coalesce(obj.isNull() | extra | wrong, F.lit(True))
@@ -55,7 +57,7 @@ def route_requests(messages: DataFrame, topics: dict[str, str] | None = None) ->
         F.when(~bad_key, J.variant_text(F.try_element_at(obj, F.lit(f)))).alias(f) for f in KEY_FIELDS
     ]
     return messages.select(
-        "*",
+        *messages_in.columns,
         F.when(reason.isNotNull(), "reject").otherwise(by_topic).alias("action"),
         reason.alias("reason"),
         *decoded,
@@ -75,22 +77,23 @@ def prepare_writes(routed: DataFrame, rules: DataFrame) -> DataFrame:
     ``element_type`` (the write module) overwrite what was sent; other fields keep their JSON types.
     Adds ``method, element_type, element, element_map, ticket_feed``.
     """
-    w = routed.where(F.col("action").isin("create", "revise")).join(rule_table(rules), "module", "left")
+    w = routed.where(F.col("action").isin("create", "revise")).join(rule_table(rules), "module", "left") \
+        .withColumn("_sent", J.as_object(J.parse(F.col("value"))))
     is_create = F.col("action") == "create"
     write_module = F.coalesce(F.col("write_module"), F.col("module"))
     stamp = F.create_map(
         F.lit("assigned_user_id"), F.col("userID").cast("variant"),
         F.lit("element_type"), write_module.cast("variant"),
     )
-    element = maps.overlay(J.as_object(J.parse(F.col("value"))), stamp)
-    return w.select(
+    element = maps.overlay(F.col("_sent"), stamp)
+    out = w.select(
         *[c for c in routed.columns],
         F.when(is_create, F.coalesce(F.col("create_method"), F.lit("create"))).otherwise("revise").alias("method"),
         write_module.alias("element_type"),
         element.alias("element_map"),
-        J.to_json_keep_nulls(element).alias("element"),
         F.when(is_create, F.coalesce(F.col("ticket_feed"), F.lit(False))).otherwise(False).alias("ticket_feed"),
     )
+    return out.withColumn("element", J.to_json_keep_nulls(F.col("element_map")))
 
 
 def validate_lookups(routed: DataFrame, rules: DataFrame) -> DataFrame:
@@ -183,7 +186,8 @@ def create_records(routed: DataFrame, rules: DataFrame, crm: DataFrame, catalog:
     c = routed.where(F.col("action") == "create").dropDuplicates(POSITION)
     c = c.join(rule_table(rules).select("module", "write_module"), "module", "left") \
         .withColumn("target", F.coalesce("write_module", "module"))
-    sent = J.as_object(J.parse(F.col("value")))
+    c = c.withColumn("_sent", J.as_object(J.parse(F.col("value"))))
+    sent = F.col("_sent")
     fields = F.when(F.map_contains_key(sent, F.lit("assigned_user_id")), sent).otherwise(
         maps.set_entry(sent, F.lit("assigned_user_id"), F.col("userID").cast("variant")))
     c = c.withColumn("fmap", fields)
@@ -281,13 +285,13 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
     """
     prepared = prepare_writes(routed, rules)
     creates = prepared.where(F.col("action") == "create")
-    created = fresh_record_ids(creates, crm, catalog, "element_type").withColumn(
-        "fmap", maps.set_entry(F.col("element_map"), F.lit("id"), F.col("new_id").cast("variant")))
+    created = materialize(fresh_record_ids(creates, crm, catalog, "element_type").withColumn(
+        "fmap", maps.set_entry(F.col("element_map"), F.lit("id"), F.col("new_id").cast("variant"))))
     live = live_records(crm)
     created_recs = created.select(F.col("element_type").alias("module"), F.col("new_id").alias("id"),
                                   F.lit(None).cast("timestamp").alias("createdtime"), "fmap")
     base = live.unionByName(created_recs)
-    revs = revise_commands(prepared, base.select("id"), payload="element_map")
+    revs = materialize(revise_commands(prepared, base.select("id"), payload="element_map"))
 
     def out(df: DataFrame, topic: str, value: Column, kind: str | None = None, key: Column | None = None) -> DataFrame:
         cols = [F.lit(topic).alias("topic"), F.col("topic").alias("request_topic"), "partition", "offset"]
@@ -319,5 +323,5 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
     errors = lookup_errors.unionByName(write_errors)
 
     feed = out(created.where("ticket_feed"), feed_topic, J.to_json_keep_nulls(F.col("fmap")),
-               key=J.variant_text(F.try_element_at(J.as_object(J.parse(F.col("value"))), F.lit("barcode"))))
+               key=J.variant_text(F.try_variant_get(J.parse(F.col("value")), "$.barcode", "variant")))
     return {"replies": replies, "errors": errors, "feed": feed, "created": created, "records": records}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import jsonval as J
 from ..functions.ids import id_prefix, record_number
 from ..functions.joins import bounded_broadcast
+from ..functions.lineage import materialize
 from ..functions.times import DEFAULT_START
 from ..operators import capture as C
 from ..operators import changes as CH
@@ -39,8 +40,7 @@ def replicate_with_quarantine(messages: DataFrame, mappings: DataFrame, replica:
                               catalog: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
     """The replica after the change messages, and the rejected message positions with reasons."""
     routed = CH.route_changes(messages, mappings)
-    events, deletes = R.change_events(routed)
-    summary = R.key_summary(events, deletes)
+    summary = materialize(R.key_summary(R.change_events(routed)))
     new_replica = R.replay(replica, summary, mappings, catalog, owner)
     rejects = (
         routed.where(F.col("action") == "reject")
@@ -83,9 +83,8 @@ def upsert_records(spark: SparkSession, folder: str, owner: str = DEFAULT_OWNER)
     t = Tables(spark, folder)
     routed = CH.route_changes(t.change_messages, t.field_mappings)
     ups = routed.where(F.col("action") == "upsert")
-    fields = CH.mapped_fields(F.col("value"), F.col("copy_fields"), F.col("match_field"), F.col("source_id"), owner)
-    commands = ups.select(
-        "module", "source_id", J.to_json_keep_nulls(fields).alias("fields"),
+    commands = CH.with_mapped_fields(ups, "value", owner).select(
+        "module", "source_id", J.to_json_keep_nulls(F.col("mapped")).alias("fields"),
         F.struct("timestamp", "partition", "offset", "topic").alias("ord"),
     )
     keyed = R.keyed_replica(t.replica_records, t.field_mappings)
@@ -134,7 +133,7 @@ def sync_change_log(responses: DataFrame, catalog: DataFrame, mappings: DataFram
 def apply_changes(spark: SparkSession, folder: str, owner: str = DEFAULT_OWNER) -> DataFrame:
     t = Tables(spark, folder)
     events = sync_change_log(t.sync_responses, t.module_catalog, t.field_mappings)
-    summary = R.key_summary(events)
+    summary = materialize(R.key_summary(events))
     return R.replay(t.replica_records, summary, t.field_mappings, t.module_catalog, owner).select(*REPLICA_OUT)
 
 
@@ -150,8 +149,8 @@ def initial_load_replica(spark: SparkSession, folder: str, owner: str = DEFAULT_
         .join(cat, "id_prefix", "inner")
         .join(CH.mapping_table(t.field_mappings), "module", "inner")
     )
-    fields = CH.mapped_fields(F.col("fields"), F.col("copy_fields"), F.col("match_field"), F.col("id"), owner)
-    return live.select("module", F.col("id").alias("source_id"), J.to_json_keep_nulls(fields).alias("fields"))
+    mapped = CH.with_mapped_fields(live.withColumn("source_id", F.col("id")), "fields", owner)
+    return mapped.select("module", "source_id", J.to_json_keep_nulls(F.col("mapped")).alias("fields"))
 
 
 def reconcile_replica(spark: SparkSession, folder: str) -> DataFrame:

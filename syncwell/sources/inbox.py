@@ -30,11 +30,13 @@ def decode_activity(files: DataFrame) -> DataFrame:
     'unknown_field' (a field outside the schema at either level) and 'wrong_type' (an object or
     array where text is expected, or a ``user`` that is not an object).  Absent and JSON-null
     fields are null; strings are kept exactly."""
-    body = J.strip_bom(F.col("body"))
-    v = J.parse(body)
-    obj = J.as_object(v)
+    parsed = (
+        files.withColumn("_v", J.parse(J.strip_bom(F.col("body"))))
+        .withColumn("_obj", J.as_object(F.col("_v")))
+        .withColumn("_uobj", J.as_object(F.try_element_at(F.col("_obj"), F.lit("user"))))
+    )
+    v, obj, uobj = F.col("_v"), F.col("_obj"), F.col("_uobj")
     user = F.try_element_at(obj, F.lit("user"))
-    uobj = J.as_object(user)
     u_kind = J.member_kind(user)
     extra_top = F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(f) for f in ACTIVITY_COLUMNS]))) > 0
     extra_user = F.coalesce(F.size(F.array_except(F.map_keys(uobj), F.array(*[F.lit(f) for f in USER_FIELDS]))) > 0, F.lit(False))
@@ -51,8 +53,8 @@ def decode_activity(files: DataFrame) -> DataFrame:
     )
     user_struct = F.when(uobj.isNotNull(), F.struct(
         *[J.variant_text(F.try_element_at(uobj, F.lit(f))).alias(f) for f in USER_FIELDS]))
-    return files.select(
-        "*",
+    return parsed.select(
+        *files.columns,
         reason.alias("reason"),
         *[J.variant_text(F.try_element_at(obj, F.lit(f))).alias(f) for f in TEXT_FIELDS],
         user_struct.alias("user"),

@@ -53,12 +53,13 @@ def audit_lines(messages: DataFrame) -> DataFrame:
         F.lit("Topic - "), null_text("topic"), F.lit(", Key - "), null_text("key"),
         F.lit(", Partition - "), F.col("partition").cast("string"), F.lit(", Value: "), null_text("value"),
     )
-    sid = J.string_member(J.parse(F.col("key")), "sessionID")
+    with_sid = messages.withColumn("_sid", J.string_member(J.parse(F.col("key")), "sessionID"))
+    sid = F.col("_sid")
     masked = F.when(
         sid.isNotNull() & (F.length(sid) > 0),
         F.replace(line, sid, F.repeat(_mask_char(sid), 8)),
     ).otherwise(line)
-    return messages.select("topic", "partition", "offset", masked.alias("line"))
+    return with_sid.select("topic", "partition", "offset", masked.alias("line"))
 
 
 def write_json_export(rows: DataFrame, path: str) -> None:
