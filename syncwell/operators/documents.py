@@ -28,6 +28,13 @@ ACTIONS = ["put", "patch", "delete"]
 FOLD_SCHEMA = "kind string, index_name string, doc_id string, doc string, seq long, reason string"
 
 
+def stored_documents(docs: DataFrame) -> DataFrame:
+    """One stored document per (index, id): copies of a key collapse to the latest stored one."""
+    if "stored_at" not in docs.columns:
+        return docs.select(*KEY, "doc").dropDuplicates(KEY)
+    return docs.groupBy(*KEY).agg(F.max_by("doc", "stored_at").alias("doc"))
+
+
 def generated_id(seq_col) -> F.Column:
     """Id of a document put without one: derived from the command's seq, so a replayed command
     gets the same id."""
@@ -55,7 +62,7 @@ def index_put(docs: DataFrame, commands: DataFrame) -> DataFrame:
     puts = classify_commands(commands).where((F.col("action") == "put") & F.col("reason").isNull())
     last = puts.groupBy(*KEY).agg(F.max_by("doc", "seq").alias("new_doc"))
     return (
-        docs.select(*KEY, "doc").join(last, KEY, "full_outer")
+        stored_documents(docs).join(last, KEY, "full_outer")
         .select(*KEY, F.coalesce("new_doc", "doc").alias("doc"))
     )
 
@@ -68,7 +75,7 @@ def generated_ids(commands: DataFrame) -> DataFrame:
 def index_delete(docs: DataFrame, commands: DataFrame) -> DataFrame:
     """Stored documents named by no delete command."""
     dels = commands.where((F.col("action") == "delete") & F.col("doc_id").isNotNull()).select(*KEY).distinct()
-    return docs.select(*KEY, "doc").join(dels, KEY, "left_anti")
+    return stored_documents(docs).join(dels, KEY, "left_anti")
 
 
 def merge(stored: dict, patch: dict) -> dict:
@@ -130,7 +137,8 @@ def fold_commands(docs: DataFrame, commands: DataFrame, partitions: int | None =
     Returns rows of kind 'doc' (the resulting documents) and 'reject' (patches of absent
     documents, with seq and reason).  Hash-partitioned by key, sorted within partitions.
     """
-    stored = docs.select(*KEY, F.lit(-1).cast("long").alias("seq"), F.lit("stored").alias("action"), "doc")
+    stored = stored_documents(docs).select(
+        *KEY, F.lit(-1).cast("long").alias("seq"), F.lit("stored").alias("action"), "doc")
     cmds = commands.where(F.col("reason").isNull() & F.col("doc_id").isNotNull()).select(
         *KEY, F.col("seq").cast("long").alias("seq"), "action", "doc")
     both = stored.unionByName(cmds)

@@ -101,4 +101,11 @@ def run_foreach_batch(stream: DataFrame, state: str, handle: Callable[[DataFrame
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     q = writer.start()
     if interval is None:
-        q.awaitTermination()
+        finish(q)
+
+
+def finish(query) -> None:
+    """Waits for a run-to-completion query and releases it, so the same checkpoint can be
+    restarted at once."""
+    query.awaitTermination()
+    query.stop()
