@@ -145,12 +145,14 @@ def lookup_matches(valid: DataFrame, records: DataFrame, rules: DataFrame) -> Da
     )
     by_id = req.join(recs.drop("fmap"), (req["rmod"] == recs["rmod"]) & (req["search"] == recs["record_id"])) \
         .select(*[req[c] for c in POSITION], "record_id", "dated", "at_sec", "c_sec")
-    wanted = bounded_broadcast(req.select("rmod", F.col("name_field").alias("field")).distinct())
+    wanted = bounded_broadcast(
+        req.groupBy("rmod").agg(F.collect_set("name_field").alias("fields")))
     pairs = (
-        recs.select("rmod", "record_id", "c_sec", F.explode(F.map_entries("fmap")).alias("e"))
+        recs.join(wanted, "rmod", "inner")
+        .withColumn("_w", F.map_filter("fmap", lambda k, v: F.array_contains(F.col("fields"), k)))
+        .select("rmod", "record_id", "c_sec", F.explode(F.map_entries("_w")).alias("e"))
         .select("rmod", "record_id", "c_sec", F.col("e.key").alias("field"),
                 J.variant_text(F.col("e.value")).alias("text"))
-        .join(wanted, ["rmod", "field"], "left_semi")
     )
     by_name = req.join(
         pairs,
