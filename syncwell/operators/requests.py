@@ -128,7 +128,7 @@ def lookup_matches(valid: DataFrame, records: DataFrame, rules: DataFrame) -> Da
     exact text; with ``at_time`` its createdtime (whole UTC seconds) must also equal the date read
     as 'yyyy-MM-dd HH:mm:ss' UTC.  Two equi-joins replace the ``OR`` (which would plan as a
     nested-loop join); the union is de-duplicated per request and record."""
-    req = (
+    req = materialize(
         valid.where(F.col("error").isNull())
         .join(read_cover(rules), "read_module", "left")
         .select(

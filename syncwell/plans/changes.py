@@ -49,6 +49,17 @@ def replicate_with_quarantine(messages: DataFrame, mappings: DataFrame, replica:
     return new_replica, rejects
 
 
+def change_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected change messages, one per position, with the reason: the quarantine output that
+    replication writes beside the replica."""
+    t = Tables(spark, folder)
+    routed = CH.route_changes(t.change_messages, t.field_mappings)
+    return (
+        routed.where(F.col("action") == "reject")
+        .select(*POSITION, "reason", "key", "value").dropDuplicates(POSITION)
+    )
+
+
 def replicate_changes(spark: SparkSession, folder: str, owner: str = DEFAULT_OWNER) -> DataFrame:
     t = Tables(spark, folder)
     out, _ = replicate_with_quarantine(t.change_messages, t.field_mappings, t.replica_records,

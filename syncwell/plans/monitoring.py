@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import jsonval as J
+from ..functions.lineage import materialize
 from ..functions.times import day_utc, hour_utc, parse_utc_seconds, seconds_between
 from ..operators import changes as CH
 from ..operators import ordered as O
@@ -80,7 +81,10 @@ def heavy_hitter_records(spark: SparkSession, folder: str, phi: float = 0.01) ->
 
 
 def _positions(t: Tables) -> DataFrame:
-    return T.dedupe_messages(T.union_topics([t.change_messages, t.request_messages]).select(*POSITION, "timestamp"))
+    """Distinct message positions of both topic tables with their timestamps, written once because
+    the bucketed window and the per-bucket summary both read them."""
+    both = T.union_topics([t.change_messages, t.request_messages]).select(*POSITION, "timestamp")
+    return materialize(T.dedupe_messages(both))
 
 
 def late_message_report(spark: SparkSession, folder: str, bucket_size: int = OFFSET_BUCKET) -> DataFrame:
