@@ -195,7 +195,8 @@ def create_records(routed: DataFrame, rules: DataFrame, crm: DataFrame, catalog:
     c = c.withColumn("fmap", fields)
     ided = fresh_record_ids(c, crm, catalog, "target")
     return ided.select(*POSITION, F.col("target").alias("module"), F.col("new_id").alias("id"),
-                       J.to_json_keep_nulls(F.col("fmap")).alias("fields"))
+                       J.to_json_keep_nulls(F.col("fmap")).alias("fields"), "timestamp",
+                       J.variant_text(F.try_element_at(F.col("fmap"), F.lit("assigned_user_id"))).alias("owner"))
 
 
 def revise_commands(routed: DataFrame, known_ids: DataFrame, payload: str = "value") -> DataFrame:

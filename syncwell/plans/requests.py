@@ -58,7 +58,8 @@ def lookup_match_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_records(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return Q.create_records(_routed(t), t.routing_rules, t.crm_records, t.module_catalog)
+    return Q.create_records(_routed(t), t.routing_rules, t.crm_records, t.module_catalog).select(
+        *POSITION, "module", "id", "fields")
 
 
 def _revise_commands(t: Tables) -> DataFrame:
