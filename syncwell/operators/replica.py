@@ -22,7 +22,7 @@ aggregates with map-side partial aggregation, which absorb hot keys before any s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import jsonval as J

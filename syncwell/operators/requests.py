@@ -8,16 +8,17 @@ apply first, then revises in message order, then lookups see the result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonval as J
 from ..functions import maps
-from ..functions.ids import id_prefix, record_number, sequence_numbers
+from ..functions.ids import record_number, sequence_numbers
 from ..functions.joins import bounded_broadcast
 from ..functions.lineage import materialize
 from ..functions.times import parse_utc_seconds
 from ..sources.tables import POSITION
+from .ordered import fill_forward
 
 KEY_FIELDS = ["username", "module", "userID", "sessionID", "nameOrId", "nameOrIdFieldName", "date"]
 DEFAULT_TOPICS = {"get": "req.get", "save": "req.save", "signed": "req.signed", "update": "req.update"}
@@ -246,9 +247,10 @@ def states_after_each(base: DataFrame, commands: DataFrame) -> DataFrame:
 
     For every (record, field) the value after revise k is the last value sent for that field at or
     before k, else the stored value.  This is an as-of lookup per (record, field): one marker row
-    per (revise, field of that record) and one row per sent value, ordered in a window and filled
-    with ``last(..., ignorenulls)``, then regrouped per revise.  Work is linear in the output size
-    and no record's revises are collected into one row.
+    per (revise, field of that record) and one row per sent value, filled forward in order (per
+    hour bucket, stitched across buckets, so a hot record is spread over many tasks), then regrouped
+    per revise.  Work is linear in the output size and no record's revises are collected into one
+    row.
     """
     acc = commands.where("accepted").select(*POSITION, "target_id", "ord", "patch")
     sends = acc.select("target_id", "ord", F.explode(F.map_entries("patch")).alias("e")).where(F.col("e.key") != "id") \
@@ -264,9 +266,9 @@ def states_after_each(base: DataFrame, commands: DataFrame) -> DataFrame:
         sends.select(*[F.lit(None).cast(t).alias(c) for c, t in
                        [("topic", "string"), ("partition", "int"), ("offset", "bigint")]],
                      "target_id", "ord", "field", F.lit(0).alias("is_marker"), "sent"))
-    w = Window.partitionBy("target_id", "field").orderBy("ord", "is_marker") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = rows.withColumn("asof", F.last("sent", ignorenulls=True).over(w)).where(F.col("is_marker") == 1)
+    hour = F.floor(F.unix_micros(F.col("ord.timestamp")) / F.lit(3_600_000_000))
+    filled = fill_forward(rows, ["target_id", "field"], ["ord", "is_marker"], hour, F.col("sent"), "asof") \
+        .where(F.col("is_marker") == 1)
     with_stored = filled.join(stored, ["target_id", "field"], "left")
     present = F.col("asof").isNotNull() | F.col("stored").isNotNull()
     value = F.when(F.col("asof").isNotNull(), F.col("asof.v")).otherwise(F.col("stored"))

@@ -196,3 +196,15 @@ def test_failed_revise_is_a_dead_letter_with_the_element_as_text(spark):
     (err,) = out["errors"].collect()
     v = json.loads(err.value)
     assert v["elementType"] == "Contacts" and json.loads(v["element"])["id"] == "12x404"
+
+
+def test_each_revise_reply_shows_the_record_just_after_it(spark):
+    recs = [("12x1", "Contacts", 1, False, {"id": "12x1", "a": "0", "b": "0"})]
+    reqs = [("req.update", 1, I.request_key("Contacts"), '{"id":"12x1","a":"1"}'),
+            ("req.update", 90, I.request_key("Contacts"), '{"id":"12x1","b":"2"}'),
+            ("req.update", 200, I.request_key("Contacts"), '{"id":"12x1","a":null}')]
+    out = _serve(spark, reqs, recs)
+    got = {r.offset: json.loads(r.value) for r in out["replies"].collect()}
+    assert (got[1]["a"], got[1]["b"]) == ("1", "0")
+    assert (got[90]["a"], got[90]["b"]) == ("1", "2")
+    assert (got[200]["a"], got[200]["b"]) == (None, "2")
