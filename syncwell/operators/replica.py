@@ -22,7 +22,7 @@ aggregates with map-side partial aggregation, which absorb hot keys before any s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonval as J
@@ -31,8 +31,11 @@ from ..functions.ids import sequence_numbers
 from ..functions.joins import bounded_broadcast
 from ..sources.tables import POSITION
 from .changes import mapping_table, with_mapped_fields
+from .ordered import bucketed_rank
 
 KEY = ["module", "source_id"]
+# Record numbers per bucket when ranking the replica rows that hold one source id.
+RECORD_BUCKET = 1 << 16
 REPLICA_COLUMNS = ["module", "id", "record_no", "source_id", "fields"]
 
 
@@ -107,19 +110,15 @@ def replay(replica: DataFrame, summary: DataFrame, mappings: DataFrame, catalog:
            owner: str) -> DataFrame:
     """The replica after replaying per-key event summaries (see module docstring).
 
-    Shuffles: the keyed replica rows once (window by key), the summaries are already partitioned
-    by key, and new rows get ids through a bucketed sequence.
+    Ranks come from ``bucketed_rank`` (record-number buckets stitched by per-key offsets), so a
+    source id held by very many rows is ranked by many tasks; new rows get ids through a bucketed
+    sequence.
     """
     keyed = keyed_replica(replica, mappings)
     loose = keyed.where(F.col("source_id").isNull()).select(*REPLICA_COLUMNS)
 
-    w = Window.partitionBy(*KEY).orderBy("record_no")
-    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = (
-        keyed.where(F.col("source_id").isNotNull())
-        .withColumn("rank", F.row_number().over(w))
-        .withColumn("n", F.count(F.lit(1)).over(w_all))
-    )
+    ranked = bucketed_rank(keyed.where(F.col("source_id").isNotNull()), KEY, "record_no",
+                           F.floor(F.col("record_no") / F.lit(RECORD_BUCKET)))
     ev = with_mapped_fields(summary.join(mapping_table(mappings), "module", "inner"), "last_value", owner)
     j = ranked.drop("copy_fields", "match_field").join(ev, KEY, "full_outer")
 
@@ -176,8 +175,9 @@ def upsert_records(replica: DataFrame, commands: DataFrame, catalog: DataFrame)
     """
     last = commands.groupBy(*KEY).agg(F.max_by("fields", "ord").alias("new_fields"))
     keyed = replica.select("module", "id", "record_no", "fields", "source_id")
-    w = Window.partitionBy(*KEY).orderBy("record_no")
-    ranked = keyed.where(F.col("source_id").isNotNull()).withColumn("rank", F.row_number().over(w))
+    first = first_rows(keyed).select(*KEY, "target_id")
+    ranked = keyed.where(F.col("source_id").isNotNull()).join(first, KEY, "left") \
+        .withColumn("rank", F.when(F.col("id") == F.col("target_id"), 1).otherwise(2)).drop("target_id")
     j = ranked.join(last, KEY, "full_outer") \
         .withColumn("_patch", J.as_object(J.parse(F.col("new_fields")))) \
         .withColumn("_base", J.as_object(J.parse(F.col("fields"))))
