@@ -68,11 +68,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def record_id_of_value(value: Column) -> Column:
-    """Record id carried by a change value: the ``id`` string of an object, or the value itself
-    when it is a JSON string; null otherwise."""
-    v = J.parse(value)
-    return F.coalesce(J.string_member(v, "id"), F.when(J.json_kind(value, v) == "string", v.cast("string")))
+def with_record_id(df: DataFrame, value: str = "value", out: str = "rid") -> DataFrame:
+    """Adds ``out``, the record id a change value carries: the ``id`` string of an object, or the
+    value itself when it is a JSON string; null otherwise.  The value is parsed once."""
+    parsed = df.withColumn("_rv", J.parse(F.col(value)))
+    v = F.col("_rv")
+    rid = F.coalesce(J.string_member(v, "id"), F.when(J.json_kind(F.col(value), v) == "string", v.cast("string")))
+    return parsed.withColumn(out, rid).drop("_rv")
 
 
 def mapping_table(mappings: DataFrame) -> DataFrame:

@@ -31,9 +31,8 @@ def _accepted(t: Tables) -> DataFrame:
 
 def change_volume_by_module_hour(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    dec = CH.decode_keys(t.change_messages).where(F.col("reason").isNull()).select(
-        *POSITION, hour_utc(F.col("timestamp")).alias("hour"), "module", "operation",
-        CH.record_id_of_value(F.col("value")).alias("rid"),
+    dec = CH.with_record_id(CH.decode_keys(t.change_messages).where(F.col("reason").isNull())).select(
+        *POSITION, hour_utc(F.col("timestamp")).alias("hour"), "module", "operation", "rid",
     ).dropDuplicates(POSITION)
     return dec.groupBy("hour", "module", "operation").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("rid").alias("distinct_records"))
