@@ -113,7 +113,10 @@ def field_churn(spark: SparkSession, folder: str) -> DataFrame:
         *POSITION, "timestamp", "module", "source_id", "copy_fields",
         J.as_object(J.parse(F.col("value"))).alias("vm"),
     ).dropDuplicates(POSITION)
-    vals = ups.withColumn("vals", F.transform("copy_fields", lambda f: J.variant_text(F.try_element_at(F.col("vm"), f))))
+    vals = materialize(ups.select(
+        *POSITION, "timestamp", "module", "source_id", "copy_fields",
+        F.transform("copy_fields", lambda f: J.variant_text(F.try_element_at(F.col("vm"), f))).alias("vals"),
+    ))
     prev = O.previous_row(vals, ["module", "source_id"], ["timestamp", "partition", "offset", "topic"],
                           F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)), F.col("vals"), "prev")
     pairs = prev.where(F.col("prev").isNotNull()).select(
