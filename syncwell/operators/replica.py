@@ -111,15 +111,24 @@ def replay(replica: DataFrame, summary: DataFrame, mappings: DataFrame, catalog:
     """The replica after replaying per-key event summaries (see module docstring).
 
     Ranks come from ``bucketed_rank`` (record-number buckets stitched by per-key offsets), so a
-    source id held by very many rows is ranked by many tasks; new rows get ids through a bucketed
-    sequence.
+    source id held by very many rows is ranked by many tasks.  Every key whose last event is an
+    update gets a candidate record number in advance, numbered on the (small) summary, so kept,
+    overlaid and inserted rows all come out of one pass over the replica-summary join; numbers of
+    keys that need no insert stay unused.
     """
     keyed = keyed_replica(replica, mappings)
     loose = keyed.where(F.col("source_id").isNull()).select(*REPLICA_COLUMNS)
 
     ranked = bucketed_rank(keyed.where(F.col("source_id").isNotNull()), KEY, "record_no",
                            F.floor(F.col("record_no") / F.lit(RECORD_BUCKET)))
-    ev = with_mapped_fields(summary.join(mapping_table(mappings), "module", "inner"), "last_value", owner)
+    base = replica.select(F.coalesce(F.max("record_no"), F.lit(0)).alias("m")).scalar()
+    candidates = sequence_numbers(summary.where("last_is_update").select(*KEY), KEY, name="_cand")
+    prefixes = bounded_broadcast(catalog.select("module", "id_prefix"))
+    ev = (
+        with_mapped_fields(summary.join(mapping_table(mappings), "module", "inner"), "last_value", owner)
+        .join(candidates, KEY, "left")
+        .join(prefixes, "module", "left")
+    )
     j = ranked.drop("copy_fields", "match_field").join(ev, KEY, "full_outer")
 
     d = F.coalesce(F.col("deletes"), F.lit(0))
@@ -130,15 +139,19 @@ def replay(replica: DataFrame, summary: DataFrame, mappings: DataFrame, catalog:
     removed = has_row & (rank <= d)
     insert_here = upd & (~has_row | ((rank == F.col("n")) & (d >= F.col("n"))))
     mapped = F.col("mapped")
-
-    kept = j.where(has_row & ~removed).select(
-        "module", "id", "record_no", "source_id",
-        F.when(overlay_here, J.to_json_keep_nulls(maps.overlay(F.col("fmap"), mapped)))
+    new_no = base + F.col("_cand")
+    new_id = F.concat(F.coalesce("id_prefix", "module"), F.lit("x"), new_no.cast("string"))
+
+    out = j.where((has_row & ~removed) | insert_here).select(
+        "module",
+        F.when(insert_here, new_id).otherwise(F.col("id")).alias("id"),
+        F.when(insert_here, new_no).otherwise(F.col("record_no")).alias("record_no"),
+        "source_id",
+        F.when(insert_here, J.to_json_keep_nulls(mapped))
+        .when(overlay_here, J.to_json_keep_nulls(maps.overlay(F.col("fmap"), mapped)))
         .otherwise(F.col("fields")).alias("fields"),
     )
-    new_rows = j.where(insert_here).select(*KEY, J.to_json_keep_nulls(mapped).alias("fields"))
-    new_rows = _fresh_ids(new_rows, replica, catalog).select(*REPLICA_COLUMNS)
-    return kept.unionByName(loose).unionByName(new_rows)
+    return out.unionByName(loose)
 
 
 def change_events(routed: DataFrame) -> DataFrame:
