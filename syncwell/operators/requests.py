@@ -125,10 +125,15 @@ def read_cover(rules: DataFrame) -> DataFrame:
 
 def lookup_matches(valid: DataFrame, records: DataFrame, rules: DataFrame) -> DataFrame:
     """(request position, record id) for valid lookups against ``records`` (``module, id,
-    createdtime, fmap``; live records only).  A record matches by id or by the caller-named field,
-    exact text; with ``at_time`` its createdtime (whole UTC seconds) must also equal the date read
-    as 'yyyy-MM-dd HH:mm:ss' UTC.  Two equi-joins replace the ``OR`` (which would plan as a
-    nested-loop join); the union is de-duplicated per request and record."""
+    createdtime, fields``; live records only).
+
+    A record matches by id or by the caller-named field, exact text; with ``at_time`` its
+    createdtime (whole UTC seconds) must also equal the date read as 'yyyy-MM-dd HH:mm:ss' UTC.
+    Two equi-joins replace the ``OR`` (which would plan as a nested-loop join), and the union is
+    de-duplicated per request and record.  For the name match, only records of searched modules
+    are parsed, and each record's fields are narrowed to the names requested for its module (a
+    small broadcast list) before they are exploded into (module, field, value) join keys.
+    """
     req = materialize(
         valid.where(F.col("error").isNull())
         .join(read_cover(rules), "read_module", "left")
@@ -142,14 +147,15 @@ def lookup_matches(valid: DataFrame, records: DataFrame, rules: DataFrame) -> Da
     )
     recs = records.select(
         F.col("module").alias("rmod"), F.col("id").alias("record_id"),
-        F.unix_seconds(F.col("createdtime")).alias("c_sec"), "fmap",
+        F.unix_seconds(F.col("createdtime")).alias("c_sec"), F.col("fields").alias("_text"),
     )
-    by_id = req.join(recs.drop("fmap"), (req["rmod"] == recs["rmod"]) & (req["search"] == recs["record_id"])) \
+    by_id = req.join(recs.drop("_text"), (req["rmod"] == recs["rmod"]) & (req["search"] == recs["record_id"])) \
         .select(*[req[c] for c in POSITION], "record_id", "dated", "at_sec", "c_sec")
     wanted = bounded_broadcast(
         req.groupBy("rmod").agg(F.collect_set("name_field").alias("fields")))
     pairs = (
         recs.join(wanted, "rmod", "inner")
+        .withColumn("fmap", J.as_object(J.parse(F.col("_text"))))
         .withColumn("_w", F.map_filter("fmap", lambda k, v: F.array_contains(F.col("fields"), k)))
         .select("rmod", "record_id", "c_sec", F.explode(F.map_entries("_w")).alias("e"))
         .select("rmod", "record_id", "c_sec", F.col("e.key").alias("field"),
@@ -164,9 +170,9 @@ def lookup_matches(valid: DataFrame, records: DataFrame, rules: DataFrame) -> Da
 
 
 def live_records(crm: DataFrame) -> DataFrame:
-    """Non-deleted CRM records with parsed fields."""
-    return crm.where(~F.col("deleted")).select(
-        "module", "id", "createdtime", J.as_object(J.parse(F.col("fields"))).alias("fmap"))
+    """Non-deleted CRM records: ``module, id, createdtime, fields`` (JSON text, parsed later and
+    only where needed)."""
+    return crm.where(~F.col("deleted")).select("module", "id", "createdtime", "fields")
 
 
 def fresh_record_ids(commands: DataFrame, crm: DataFrame, catalog: DataFrame, module_col: str) -> DataFrame:
@@ -257,7 +263,7 @@ def states_after_each(base: DataFrame, commands: DataFrame) -> DataFrame:
         .select("target_id", "ord", F.col("e.key").alias("field"), F.struct(F.col("e.value").alias("v")).alias("sent"))
     touched = acc.select("target_id").distinct()
     stored = base.join(touched.withColumnRenamed("target_id", "id"), "id", "left_semi").select(
-        F.col("id").alias("target_id"), F.explode(F.map_entries("fmap")).alias("e")
+        F.col("id").alias("target_id"), F.explode(F.map_entries(J.as_object(J.parse(F.col("fields"))))).alias("e")
     ).select("target_id", F.col("e.key").alias("field"), F.col("e.value").alias("stored"))
     universe = sends.select("target_id", "field").unionByName(stored.select("target_id", "field")).distinct()
     markers = acc.select(*POSITION, "target_id", "ord").join(universe, "target_id")
@@ -286,7 +292,9 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
     """Serves one batch of routed requests (one row per position) against the CRM table.
 
     Returns ``replies``, ``errors``, ``feed`` (message rows for the three output topics), ``created``
-    (new CRM rows) and ``records`` (the CRM after creates and revises).
+    (new CRM rows) and ``records`` (the live CRM after creates and revises: ``module, id,
+    createdtime, fields``).  Record fields stay JSON text and are parsed only for the records a
+    revise touches and the modules a lookup searches.
     """
     prepared = prepare_writes(routed, rules)
     creates = prepared.where(F.col("action") == "create")
@@ -294,7 +302,8 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
         "fmap", maps.set_entry(F.col("element_map"), F.lit("id"), F.col("new_id").cast("variant"))))
     live = live_records(crm)
     created_recs = created.select(F.col("element_type").alias("module"), F.col("new_id").alias("id"),
-                                  F.lit(None).cast("timestamp").alias("createdtime"), "fmap")
+                                  F.lit(None).cast("timestamp").alias("createdtime"),
+                                  J.to_json_keep_nulls(F.col("fmap")).alias("fields"))
     base = live.unionByName(created_recs)
     revs = materialize(revise_commands(prepared, base.select("id"), payload="element_map"))
 
@@ -310,15 +319,18 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
                          notify_topic, J.to_json_keep_nulls(F.col("fmap")), "revise")
 
     patches = final_patches(revs)
-    records = base.join(patches.withColumnRenamed("target_id", "id"), "id", "left").select(
+    joined = base.join(patches.withColumnRenamed("target_id", "id"), "id", "left") \
+        .withColumn("_old", F.when(F.col("patch").isNotNull(), J.as_object(J.parse(F.col("fields")))))
+    records = joined.select(
         "module", "id", "createdtime",
-        F.when(F.col("patch").isNull(), F.col("fmap")).otherwise(maps.overlay(F.col("fmap"), F.col("patch"))).alias("fmap"),
+        F.when(F.col("patch").isNull(), F.col("fields"))
+        .otherwise(J.to_json_keep_nulls(maps.overlay(F.col("_old"), F.col("patch")))).alias("fields"),
     )
     valid = validate_lookups(routed, rules)
     matches = lookup_matches(valid, records, rules)
     found = matches.join(valid.select(*POSITION, "key"), POSITION) \
-        .join(records.select(F.col("id").alias("record_id"), "fmap"), "record_id")
-    lookup_replies = out(found, notify_topic, J.to_json_keep_nulls(F.col("fmap")), "lookup")
+        .join(records.select(F.col("id").alias("record_id"), "fields"), "record_id")
+    lookup_replies = out(found, notify_topic, F.col("fields"), "lookup")
     replies = create_replies.unionByName(revise_replies).unionByName(lookup_replies)
 
     lookup_errors = out(valid.where(F.col("error").isNotNull()), error_topic, F.col("error"))
