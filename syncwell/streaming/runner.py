@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder for stream state: the session's ``spark.checkpoint.dir``; when that is
+    unset, its ``spark.sql.streaming.checkpointLocation``, and last its warehouse folder, both of
+    which a cluster places on shared storage."""
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    )
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; streaming jobs keep their state under it")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stream_state"
     return root.rstrip("/")
 
 
