@@ -1,11 +1,13 @@
 """Batch jobs: the queries plus the writes they are run for.
 
-Every job writes into folders under ``out`` with overwrite semantics, so rerunning a failed job
-replaces its own partial output.  Nothing is removed outside ``out``.
+Every job writes new folders under ``out`` and fails rather than replace a folder that exists, so
+no earlier output is ever removed; rerun a failed job with a fresh ``out`` (or batch token).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from ..sources import inbox as I
 from ..sources import sinks as K
 from ..sources import topics as T
 from ..sources.tables import POSITION, Tables
+from ..streaming import runner as RN
 from . import changes as PC
 from . import requests as PR
 
@@ -25,26 +28,35 @@ CURSOR_SCHEMA = "lastTimeStampToSync string"
 
 
 def _write(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def read_cursor(spark: SparkSession, cursor_path: str) -> str | None:
-    """The saved cursor (epoch seconds as text), or None when never saved."""
+    """The saved cursor (epoch seconds as text): the largest entry saved under ``cursor_path``, or
+    None when none was saved."""
     try:
-        rows = spark.read.schema(CURSOR_SCHEMA).json(cursor_path).collect()
+        rows = spark.read.schema(CURSOR_SCHEMA).json(cursor_path).select(
+            F.max(F.col("lastTimeStampToSync").cast("bigint"))).collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return rows[0][0] if rows else None
+    return None if rows[0][0] is None else str(rows[0][0])
+
+
+def save_cursor(spark: SparkSession, cursor_path: str, hi: int) -> None:
+    """Adds the entry ``hi=<hi>`` under ``cursor_path``; earlier entries are kept, and the
+    largest one is the cursor."""
+    spark.createDataFrame([(str(hi),)], CURSOR_SCHEMA).coalesce(1).write.mode("ignore").json(f"{cursor_path}/hi={hi}")
 
 
 def capture(spark: SparkSession, folder: str, out: str, cursor_path: str, hi: int | None = None,
             topic: str = PC.CHANGE_TOPIC) -> tuple[str, int]:
     """One capture tick: messages for ``cursor < modifiedtime <= hi`` go to
-    ``out/messages/window=<lo>-<hi>``, and only after that write commits is ``hi`` saved as the new
-    cursor.  ``hi`` defaults to the largest modifiedtime present (whole seconds); a failed read or
+    ``out/messages/window=<lo>-<hi>/attempt=<token>``, and only after that write commits is ``hi``
+    saved as the new cursor.  A window that already has a committed attempt (a crash between the
+    write and the cursor save) is not written again.  ``hi`` defaults to the largest modifiedtime present (whole seconds); a failed read or
     write leaves the cursor untouched.  Returns the output folder and the new cursor."""
     t = Tables(spark, folder)
     saved = read_cursor(spark, cursor_path)
@@ -53,8 +65,14 @@ def capture(spark: SparkSession, folder: str, out: str, cursor_path: str, hi: in
         top = t.crm_records.select(F.unix_seconds(F.max("modifiedtime"))).first()[0]
         hi = lo if top is None else max(lo, int(top))
     msgs = C.capture_changes(t.crm_records, t.module_catalog, lo, hi, topic)
-    path = _write(msgs.select("id", "topic", "operation", "key", "value"), f"{out}/messages/window={lo}-{hi}")
-    spark.createDataFrame([(str(hi),)], CURSOR_SCHEMA).coalesce(1).write.mode("overwrite").json(cursor_path)
+    window = f"{out}/messages/window={lo}-{hi}"
+    done = RN.completed_attempts(spark, window)
+    if done:
+        path = done[0]
+    else:
+        path = f"{window}/attempt={uuid.uuid4().hex}"
+        msgs.select("id", "topic", "operation", "key", "value").write.mode("errorifexists").parquet(path)
+    save_cursor(spark, cursor_path, hi)
     return path, hi
 
 

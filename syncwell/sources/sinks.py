@@ -1,8 +1,9 @@
 """Sinks: topic appends, audit lines and JSON exports.
 
 Topic outputs are message rows partitioned by topic on disk (``partitionBy("topic")``); with a
-broker the same rows go to ``write.format("kafka")``.  Each writer appends into a directory named
-by the caller's batch token, so a retried write replaces its own output instead of duplicating it.
+broker the same rows go to ``write.format("kafka")``.  Each writer adds a new folder named by the
+caller's batch token and fails rather than replace one that exists, so no output is removed and a
+batch is never written twice.
 """
 
 from __future__ import annotations
@@ -23,10 +24,9 @@ def with_defaults(messages: DataFrame, default_topic: str, default_key: str, def
 
 
 def write_topic_rows(messages: DataFrame, path: str, batch: str) -> str:
-    """Writes message rows under ``path/batch=<batch>/topic=<topic>``; rerunning a batch
-    overwrites exactly its own files."""
+    """Writes message rows under ``path/batch=<batch>/topic=<topic>``."""
     target = f"{path.rstrip('/')}/batch={batch}"
-    messages.write.mode("overwrite").partitionBy("topic").parquet(target)
+    messages.write.mode("errorifexists").partitionBy("topic").parquet(target)
     return target
 
 
@@ -64,7 +64,7 @@ def audit_lines(messages: DataFrame) -> DataFrame:
 
 def write_json_export(rows: DataFrame, path: str) -> None:
     """Writes rows as JSON lines, one output folder per ``operation``, keeping null fields."""
-    rows.write.mode("overwrite").partitionBy("operation").option("ignoreNullFields", "false").json(path)
+    rows.write.mode("errorifexists").partitionBy("operation").option("ignoreNullFields", "false").json(path)
 
 
 def read_json_export(spark: SparkSession, path: str, schema: str) -> DataFrame:

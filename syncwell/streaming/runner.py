@@ -33,21 +33,63 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def completed_attempts(spark: SparkSession, path: str) -> list[str]:
+    """``attempt=<token>`` folders under ``path`` whose write committed (they hold ``_SUCCESS``)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    done = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("attempt=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(f"{path}/{name}")
+    return sorted(done)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def mark_committed(spark: SparkSession, state: str, batch_id: int) -> None:
-    fs, p = _fs(spark, f"{state}/_commits/{batch_id}")
-    fs.create(p, True).close()
+# Attempt token of each batch being processed in this process, by (state folder, batch id).
+_current: dict[tuple[str, int], str] = {}
 
 
-def committed_batches(spark: SparkSession, state: str) -> list[int]:
+def _markers(spark: SparkSession, state: str) -> list[tuple[int, str]]:
     fs, p = _fs(spark, f"{state}/_commits")
     if not fs.exists(p):
         return []
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        batch, _, token = name.partition("-")
+        if batch.isdigit() and token:
+            out.append((int(batch), token))
+    return sorted(out)
+
+
+def mark_committed(spark: SparkSession, state: str, batch_id: int) -> None:
+    """Records that the current attempt of ``batch_id`` wrote all its outputs (a new marker file
+    per attempt; nothing is replaced)."""
+    token = _current[(state, batch_id)]
+    fs, p = _fs(spark, f"{state}/_commits/{batch_id}-{token}")
+    fs.create(p, False).close()
+
+
+def committed_batches(spark: SparkSession, state: str) -> list[int]:
+    return sorted({b for b, _ in _markers(spark, state)})
+
+
+def _attempt(spark: SparkSession, state: str, batch_id: int) -> str:
+    """The attempt to read for ``batch_id``: the one running in this process, else a committed one
+    (all committed attempts of a batch hold the same rows)."""
+    if (state, batch_id) in _current:
+        return _current[(state, batch_id)]
+    tokens = [t for b, t in _markers(spark, state) if b == batch_id]
+    if not tokens:
+        raise ValueError(f"batch {batch_id} under {state} is not committed")
+    return tokens[0]
 
 
 def last_committed_before(spark: SparkSession, state: str, batch_id: int) -> int | None:
@@ -55,28 +97,37 @@ def last_committed_before(spark: SparkSession, state: str, batch_id: int) -> int
     return earlier[-1] if earlier else None
 
 
-def batch_path(state: str, name: str, batch_id: int) -> str:
-    return f"{state}/{name}/batch={batch_id}"
+def batch_path(state: str, name: str, batch_id: int, attempt: str) -> str:
+    return f"{state}/{name}/batch={batch_id}/attempt={attempt}"
 
 
 def write_batch(df: DataFrame, state: str, name: str, batch_id: int) -> None:
-    """Writes (or rewrites, on replay) this batch's output ``name``."""
-    df.write.mode("overwrite").parquet(batch_path(state, name, batch_id))
+    """Writes this attempt's output ``name`` into a folder of its own; a replayed batch writes a
+    new attempt instead of replacing an earlier one."""
+    df.write.mode("errorifexists").parquet(batch_path(state, name, batch_id, _current[(state, batch_id)]))
 
 
 def read_snapshot(spark: SparkSession, state: str, name: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(batch_path(state, name, batch_id))
+    return spark.read.parquet(batch_path(state, name, batch_id, _attempt(spark, state, batch_id)))
 
 
 def read_all_batches(spark: SparkSession, state: str, name: str, schema: str | None = None) -> DataFrame:
     """Union of the committed batches' outputs ``name`` (with a ``batch`` column)."""
-    done = committed_batches(spark, state)
-    paths = [batch_path(state, name, b) for b in done if is_directory(spark, batch_path(state, name, b))]
+    paths = []
+    for b in committed_batches(spark, state):
+        path = batch_path(state, name, b, _attempt(spark, state, b))
+        if is_directory(spark, path):
+            paths.append(path)
     if not paths:
         if schema is None:
             raise ValueError(f"no committed output {name!r} under {state}")
         return spark.createDataFrame([], schema + ", batch int")
-    return spark.read.option("basePath", f"{state}/{name}").parquet(*paths)
+    return spark.read.option("basePath", f"{state}/{name}").parquet(*paths).drop("attempt")
+
+
+def begin_attempt(state: str, batch_id: int) -> None:
+    """Starts a new attempt of ``batch_id`` with a fresh token."""
+    _current[(state, batch_id)] = uuid.uuid4().hex
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -100,6 +151,7 @@ def run_foreach_batch(stream: DataFrame, state: str, handle: Callable[[DataFrame
     spark = stream.sparkSession
 
     def process(df: DataFrame, batch_id: int) -> None:
+        begin_attempt(state, batch_id)
         handle(df, batch_id)
         mark_committed(spark, state, batch_id)
 

@@ -37,8 +37,9 @@ def test_replicate_and_index_jobs_write(spark, tmp_path):
     assert spark.read.parquet(paths["quarantine"]).where("reason is null").count() == 0
     idx = jobs.index(spark, folder, str(tmp_path / "i"))
     assert spark.read.parquet(idx["index"]).count() > 0
-    rerun = jobs.index(spark, folder, str(tmp_path / "i"))
-    assert spark.read.parquet(rerun["index"]).count() == spark.read.parquet(idx["index"]).count()
+    with pytest.raises(Exception):
+        jobs.index(spark, folder, str(tmp_path / "i"))
+    assert spark.read.parquet(idx["index"]).count() > 0
 
 
 def test_export_keeps_nulls(spark, tmp_path):
@@ -58,3 +59,12 @@ def test_create_job_appends_complete_rows_with_stable_ids(spark, tmp_path):
         assert added.where(f"{c} is null").count() == 0
     assert sorted(r.id for r in first.collect()) == sorted(r.id for r in again.collect())
     assert first.select("id").distinct().count() == first.count()
+
+
+def test_capture_after_a_crash_before_the_cursor_save_does_not_repeat(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    out, cursor = str(tmp_path / "out"), str(tmp_path / "cursor")
+    p1, hi = jobs.capture(spark, folder, out, cursor, hi=1773500000)
+    other = str(tmp_path / "cursor2")
+    p2, _ = jobs.capture(spark, folder, out, other, hi=1773500000)
+    assert p1 == p2
