@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import jsonval as J
 from ..functions import maps
 from ..functions.ids import record_number, sequence_numbers
-from ..functions.joins import bounded_broadcast
+from ..functions.joins import bounded_broadcast, is_small
 from ..functions.lineage import materialize
 from ..functions.times import parse_utc_seconds
 from ..sources.tables import POSITION
@@ -132,7 +132,9 @@ def lookup_matches(valid: DataFrame, records: DataFrame, rules: DataFrame) -> Da
     Two equi-joins replace the ``OR`` (which would plan as a nested-loop join), and the union is
     de-duplicated per request and record.  For the name match, only records of searched modules
     are parsed, and each record's fields are narrowed to the names requested for its module (a
-    small broadcast list) before they are exploded into (module, field, value) join keys.
+    broadcast list, when the distinct (module, field) pairs are few enough) before they are
+    exploded into (module, field, value) join keys; beyond that bound the pairs are filtered by a
+    shuffled semi-join instead.
     """
     req = materialize(
         valid.where(F.col("error").isNull())
@@ -151,16 +153,24 @@ def lookup_matches(valid: DataFrame, records: DataFrame, rules: DataFrame) -> Da
     )
     by_id = req.join(recs.drop("_text"), (req["rmod"] == recs["rmod"]) & (req["search"] == recs["record_id"])) \
         .select(*[req[c] for c in POSITION], "record_id", "dated", "at_sec", "c_sec")
-    wanted = bounded_broadcast(
-        req.groupBy("rmod").agg(F.collect_set("name_field").alias("fields")))
+    requested = req.select("rmod", F.col("name_field").alias("field")).distinct()
+    if is_small(requested):
+        wanted = F.broadcast(requested.groupBy("rmod").agg(F.collect_set("field").alias("fields")))
+        narrowed = (
+            recs.join(wanted, "rmod", "inner")
+            .withColumn("fmap", J.as_object(J.parse(F.col("_text"))))
+            .withColumn("_w", F.map_filter("fmap", lambda k, v: F.array_contains(F.col("fields"), k)))
+        )
+    else:
+        modules = requested.select("rmod").distinct()
+        narrowed = recs.join(modules, "rmod", "left_semi").withColumn("_w", J.as_object(J.parse(F.col("_text"))))
     pairs = (
-        recs.join(wanted, "rmod", "inner")
-        .withColumn("fmap", J.as_object(J.parse(F.col("_text"))))
-        .withColumn("_w", F.map_filter("fmap", lambda k, v: F.array_contains(F.col("fields"), k)))
-        .select("rmod", "record_id", "c_sec", F.explode(F.map_entries("_w")).alias("e"))
+        narrowed.select("rmod", "record_id", "c_sec", F.explode(F.map_entries("_w")).alias("e"))
         .select("rmod", "record_id", "c_sec", F.col("e.key").alias("field"),
                 J.variant_text(F.col("e.value")).alias("text"))
     )
+    if not is_small(requested):
+        pairs = pairs.join(requested, ["rmod", "field"], "left_semi")
     by_name = req.join(
         pairs,
         (req["rmod"] == pairs["rmod"]) & (req["name_field"] == pairs["field"]) & (req["search"] == pairs["text"]),

@@ -38,9 +38,9 @@ def _mask_char(sid: Column) -> Column:
     """A character absent from the session id; a run of it replaces every occurrence, and no new
     occurrence can form across a replacement because the id does not contain it."""
     expr = F.when(~sid.contains("*"), F.lit("*"))
-    for ch in ["#", "~", "_", "=", "+", "@", "!"]:
+    for ch in ["#", "~", "_", "=", "+", "@", "!", "\u2588"]:
         expr = expr.when(~sid.contains(ch), F.lit(ch))
-    return expr
+    return expr.otherwise(F.lit("\u2591"))
 
 
 def audit_lines(messages: DataFrame) -> DataFrame:
