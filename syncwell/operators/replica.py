@@ -95,7 +95,10 @@ def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def _fresh_ids(new_rows: DataFrame, replica: DataFrame, catalog: DataFrame) -> DataFrame:
     """Gives new rows ``record_no`` = current maximum + a deterministic sequence number and
     ``id`` = ``<module prefix>x<record_no>``, so a retried batch produces the same ids."""
-    base = replica.select(F.coalesce(F.max("record_no"), F.lit(0)).alias("m")).scalar()
+    if number_base is None:
+        base = replica.select(F.coalesce(F.max("record_no"), F.lit(0)).alias("m")).scalar()
+    else:
+        base = F.lit(number_base).cast("bigint")
     prefixes = bounded_broadcast(catalog.select("module", "id_prefix"))
     numbered = sequence_numbers(new_rows, KEY, name="_seq")
     return (
@@ -107,21 +110,25 @@ def _fresh_ids(new_rows: DataFrame, replica: DataFrame, catalog: DataFrame) -> D
 
 
 def replay(replica: DataFrame, summary: DataFrame, mappings: DataFrame, catalog: DataFrame,
-           owner: str) -> DataFrame:
+           owner: str, number_base: int | None = None) -> DataFrame:
     """The replica after replaying per-key event summaries (see module docstring).
 
     Ranks come from ``bucketed_rank`` (record-number buckets stitched by per-key offsets), so a
     source id held by very many rows is ranked by many tasks.  Every key whose last event is an
     update gets a candidate record number in advance, numbered on the (small) summary, so kept,
     overlaid and inserted rows all come out of one pass over the replica-summary join; numbers of
-    keys that need no insert stay unused.
+    keys that need no insert stay unused.  New record numbers start above ``number_base`` (by
+    default the largest record number of ``replica``).
     """
     keyed = keyed_replica(replica, mappings)
     loose = keyed.where(F.col("source_id").isNull()).select(*REPLICA_COLUMNS)
 
     ranked = bucketed_rank(keyed.where(F.col("source_id").isNotNull()), KEY, "record_no",
                            F.floor(F.col("record_no") / F.lit(RECORD_BUCKET)))
-    base = replica.select(F.coalesce(F.max("record_no"), F.lit(0)).alias("m")).scalar()
+    if number_base is None:
+        base = replica.select(F.coalesce(F.max("record_no"), F.lit(0)).alias("m")).scalar()
+    else:
+        base = F.lit(number_base).cast("bigint")
     candidates = sequence_numbers(summary.where("last_is_update").select(*KEY), KEY, name="_cand")
     prefixes = bounded_broadcast(catalog.select("module", "id_prefix"))
     ev = (
