@@ -302,8 +302,8 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
     """Serves one batch of routed requests (one row per position) against the CRM table.
 
     Returns ``replies``, ``errors``, ``feed`` (message rows for the three output topics), ``created``
-    (new CRM rows) and ``records`` (the live CRM after creates and revises: ``module, id,
-    createdtime, fields``).  Record fields stay JSON text and are parsed only for the records a
+    (new CRM rows), ``records`` (the live CRM after creates and revises: ``module, id,
+    createdtime, fields, revised``) and ``revised`` (``id, fields`` of the records revises changed).  Record fields stay JSON text and are parsed only for the records a
     revise touches and the modules a lookup searches.
     """
     prepared = prepare_writes(routed, rules)
@@ -335,6 +335,7 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
         "module", "id", "createdtime",
         F.when(F.col("patch").isNull(), F.col("fields"))
         .otherwise(J.to_json_keep_nulls(maps.overlay(F.col("_old"), F.col("patch")))).alias("fields"),
+        F.col("patch").isNotNull().alias("revised"),
     )
     valid = validate_lookups(routed, rules)
     matches = lookup_matches(valid, records, rules)
@@ -351,4 +352,5 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
 
     feed = out(created.where("ticket_feed"), feed_topic, J.to_json_keep_nulls(F.col("fmap")),
                key=J.variant_text(F.try_variant_get(J.parse(F.col("value")), "$.barcode", "variant")))
-    return {"replies": replies, "errors": errors, "feed": feed, "created": created, "records": records}
+    return {"replies": replies, "errors": errors, "feed": feed, "created": created, "records": records,
+            "revised": records.where("revised").select("id", "fields")}
