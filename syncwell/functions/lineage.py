@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 def checkpoint_dir(df: DataFrame) -> str | None:
     """The shared checkpoint folder named by the session (``spark.checkpoint.dir``), if any."""
     spark = df.sparkSession
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions checkpoint into the server's configured folder.
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
     return configured

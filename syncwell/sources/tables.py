@@ -22,11 +22,14 @@ def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     leaves cores idle during JSON decoding; such a scan is spread round-robin over the default
     parallelism.  A table of many files already yields enough partitions and is returned as is,
     so no shuffle is added at scale."""
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= target:
+            return df
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) expose no partition counts.
         return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return df.repartition(target) if size >= min_bytes else df
 
 
