@@ -29,6 +29,7 @@ from ..functions import jsonval as J
 from ..functions import maps
 from ..functions.ids import sequence_numbers
 from ..functions.joins import bounded_broadcast
+from ..functions.lineage import materialize
 from ..sources.tables import POSITION
 from .changes import mapping_table, with_mapped_fields
 from .ordered import bucketed_rank
@@ -92,23 +93,6 @@ def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
     ).select(*KEY, "deletes", "l.last_is_update", "l.last_value", "l.last_ord")
 
 
-def _fresh_ids(new_rows: DataFrame, replica: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Gives new rows ``record_no`` = current maximum + a deterministic sequence number and
-    ``id`` = ``<module prefix>x<record_no>``, so a retried batch produces the same ids."""
-    if number_base is None:
-        base = replica.select(F.coalesce(F.max("record_no"), F.lit(0)).alias("m")).scalar()
-    else:
-        base = F.lit(number_base).cast("bigint")
-    prefixes = bounded_broadcast(catalog.select("module", "id_prefix"))
-    numbered = sequence_numbers(new_rows, KEY, name="_seq")
-    return (
-        numbered.join(prefixes, "module", "left")
-        .withColumn("record_no", base + F.col("_seq"))
-        .withColumn("id", F.concat(F.coalesce("id_prefix", "module"), F.lit("x"), F.col("record_no").cast("string")))
-        .drop("_seq", "id_prefix")
-    )
-
-
 def replay(replica: DataFrame, summary: DataFrame, mappings: DataFrame, catalog: DataFrame,
            owner: str, number_base: int | None = None) -> DataFrame:
     """The replica after replaying per-key event summaries (see module docstring).
@@ -190,29 +174,39 @@ def upsert_records(replica: DataFrame, commands: DataFrame, catalog: DataFrame)
     """Upserts mapped field sets (``map_fields`` rows with ``ord``) into the replica.
 
     Per (module, source id) the last command wins for every field it sends (all commands of a
-    module send the same field set).  The lowest ``record_no`` row holding the id gets the sent
-    fields overlaid; with no such row one new row is added.
+    module send the same field set).  The lowest ``record_no`` row holding the id, found with a
+    partial ``min_by`` aggregate, gets the sent fields overlaid; with no such row one new row is
+    added.  Keys are numbered in advance on the (checkpointed) per-key commands, so all output
+    rows come from one pass over the join.
     """
-    last = commands.groupBy(*KEY).agg(F.max_by("fields", "ord").alias("new_fields"))
+    last = materialize(commands.groupBy(*KEY).agg(F.max_by("fields", "ord").alias("new_fields")))
     keyed = replica.select("module", "id", "record_no", "fields", "source_id")
     first = first_rows(keyed).select(*KEY, "target_id")
+    base = keyed.select(F.coalesce(F.max("record_no"), F.lit(0)).alias("m")).scalar()
+    prefixes = bounded_broadcast(catalog.select("module", "id_prefix"))
+    numbered = sequence_numbers(last.select(*KEY), KEY, name="_cand")
+    ev = last.join(numbered, KEY, "left").join(prefixes, "module", "left")
     ranked = keyed.where(F.col("source_id").isNotNull()).join(first, KEY, "left") \
-        .withColumn("rank", F.when(F.col("id") == F.col("target_id"), 1).otherwise(2)).drop("target_id")
-    j = ranked.join(last, KEY, "full_outer") \
+        .withColumn("first", F.col("id") == F.col("target_id")).drop("target_id")
+    j = ranked.join(ev, KEY, "full_outer") \
         .withColumn("_patch", J.as_object(J.parse(F.col("new_fields")))) \
         .withColumn("_base", J.as_object(J.parse(F.col("fields"))))
     has_row = F.col("record_no").isNotNull()
-    patch, base = F.col("_patch"), F.col("_base")
-    kept = j.where(has_row).select(
-        "module", "id", "record_no", "source_id",
-        F.when((F.col("rank") == 1) & F.col("new_fields").isNotNull(),
-               J.to_json_keep_nulls(maps.overlay(base, patch)))
+    insert = ~has_row
+    new_no = base + F.col("_cand")
+    out = j.select(
+        "module",
+        F.when(insert, F.concat(F.coalesce("id_prefix", "module"), F.lit("x"), new_no.cast("string")))
+        .otherwise(F.col("id")).alias("id"),
+        F.when(insert, new_no).otherwise(F.col("record_no")).alias("record_no"),
+        "source_id",
+        F.when(insert, F.col("new_fields"))
+        .when(F.col("first") & F.col("new_fields").isNotNull(),
+              J.to_json_keep_nulls(maps.overlay(F.col("_base"), F.col("_patch"))))
         .otherwise(F.col("fields")).alias("fields"),
     )
-    new_rows = j.where(~has_row).select(*KEY, F.col("new_fields").alias("fields"))
-    new_rows = _fresh_ids(new_rows, replica, catalog).select(*REPLICA_COLUMNS)
     loose = keyed.where(F.col("source_id").isNull()).select(*REPLICA_COLUMNS)
-    return kept.unionByName(loose).unionByName(new_rows)
+    return out.unionByName(loose)
 
 
 def reconcile(live: DataFrame, keyed: DataFrame) -> DataFrame:
