@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from ..functions import jsonval as J
 from ..functions.lineage import materialize
 from ..functions.times import day_utc, hour_utc, parse_utc_seconds, seconds_between
+from ..functions.ids import id_prefix
+from ..functions.joins import bounded_broadcast
+from ..operators import capture as C
 from ..operators import changes as CH
 from ..operators import ordered as O
 from ..operators import requests as Q
 from ..operators import services as S
 from ..sources import topics as T
 from ..sources.tables import POSITION, Tables
+from .changes import reconcile_replica
 
 # Offsets per bucket when stitching long topic partitions (see operators.ordered).
 OFFSET_BUCKET = 1 << 20
@@ -164,3 +168,31 @@ def invoke_operation(spark: SparkSession, folder: str) -> DataFrame:
     methods = ["query", "create", "revise", "upsert", "delete", "createTitoli",
                "createManifestation", "createAbbonamento"]
     return S.invoke_operation(commands, {m: recorded for m in methods})
+
+
+def sync_poll_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Health of each sync poll: whether its body was usable, and how many updated and deleted
+    entries it carried and how many of those the catalog drops, for watching the capture feed."""
+    t = Tables(spark, folder)
+    polls = t.sync_responses.select(
+        "poll_id", "polled_at",
+        F.when(F.col("body").isNull(), "null_body")
+        .when(J.parse(F.col("body")).isNull(), "invalid_json")
+        .when(J.json_kind(F.col("body")) != "object", "not_object")
+        .otherwise("ok").alias("status"))
+    cat = bounded_broadcast(t.module_catalog.select("id_prefix", F.lit(True).alias("known")))
+    entries = C.sync_entries(t.sync_responses).withColumn("id_prefix", id_prefix(F.col("id"))) \
+        .join(cat, "id_prefix", "left")
+    counts = entries.groupBy("poll_id").agg(
+        F.count_if(F.col("phase") == 0).alias("updates"),
+        F.count_if(F.col("phase") == 1).alias("deletes"),
+        F.count_if(F.col("known").isNull()).alias("dropped"))
+    return polls.join(counts, "poll_id", "left").select(
+        "poll_id", "polled_at", "status",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ["updates", "deletes", "dropped"]])
+
+
+def replica_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciliation statuses counted per module, for tracking replica drift over time."""
+    rec = reconcile_replica(spark, folder)
+    return rec.groupBy("module", "status").agg(F.count(F.lit(1)).alias("source_ids"))
