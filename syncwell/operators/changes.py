@@ -18,10 +18,9 @@ from ..sources.tables import POSITION
 
 KEY_FIELDS = ["operation", "module"]
 OWNER_FIELD = "assigned_user_id"
-ACCEPTED = ["upsert", "delete"]
 
 
-def message_order(df: DataFrame) -> Column:
+def message_order() -> Column:
     """Total order of messages: (timestamp, partition, offset), then topic."""
     return F.struct("timestamp", "partition", "offset", "topic")
 

@@ -31,7 +31,7 @@ from ..functions.ids import sequence_numbers
 from ..functions.joins import bounded_broadcast
 from ..functions.lineage import materialize
 from ..sources.tables import POSITION
-from .changes import mapping_table, with_mapped_fields
+from .changes import mapping_table, message_order, with_mapped_fields
 from .ordered import bucketed_rank
 
 KEY = ["module", "source_id"]
@@ -152,7 +152,7 @@ def change_events(routed: DataFrame) -> DataFrame:
         *KEY,
         (F.col("action") == "delete").alias("is_delete"),
         F.when(F.col("action") == "upsert", F.col("value")).alias("value"),
-        F.struct("timestamp", "partition", "offset", "topic").alias("ord"),
+        message_order().alias("ord"),
     )
 
 

@@ -18,6 +18,7 @@ from ..functions.joins import bounded_broadcast, is_small
 from ..functions.lineage import materialize
 from ..functions.times import parse_utc_seconds
 from ..sources.tables import POSITION
+from .changes import message_order
 from .ordered import fill_forward
 
 KEY_FIELDS = ["username", "module", "userID", "sessionID", "nameOrId", "nameOrIdFieldName", "date"]
@@ -29,10 +30,6 @@ MISS_MODULE = "Miss module field"
 MISS_SEARCH = "Miss nameOrId field"
 
 
-def _order() -> Column:
-    return F.struct("timestamp", "partition", "offset", "topic")
-
-
 def route_requests(messages: DataFrame, topics: dict[str, str] | None = None) -> DataFrame:
     """Adds ``action`` (lookup, create, revise, ignore or reject), ``reason`` and the seven
     decoded key fields to every message row (copies included)."""
@@ -226,7 +223,7 @@ def revise_commands(routed: DataFrame, known_ids: DataFrame, payload: str = "val
                                            F.try_element_at(F.col("patch"), F.lit("id")))))
     known = known_ids.select(F.col("id").alias("target_id"), F.lit(True).alias("accepted")).distinct()
     return r.join(known, "target_id", "left").withColumn("accepted", F.coalesce("accepted", F.lit(False))) \
-        .withColumn("ord", _order())
+        .withColumn("ord", message_order())
 
 
 def final_patches(commands: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def upsert_records(spark: SparkSession, folder: str, owner: str = DEFAULT_OWNER)
     ups = routed.where(F.col("action") == "upsert")
     commands = CH.with_mapped_fields(ups, "value", owner).select(
         "module", "source_id", J.to_json_keep_nulls(F.col("mapped")).alias("fields"),
-        F.struct("timestamp", "partition", "offset", "topic").alias("ord"),
+        CH.message_order().alias("ord"),
     )
     keyed = R.keyed_replica(t.replica_records, t.field_mappings)
     return R.upsert_records(keyed, commands, t.module_catalog).select(*REPLICA_OUT)
@@ -112,7 +112,7 @@ def latest_change_per_record(spark: SparkSession, folder: str) -> DataFrame:
         .dropDuplicates(POSITION)
     )
     last = F.max_by(F.struct("action", "timestamp", "partition", "offset", "val"),
-                    F.struct("timestamp", "partition", "offset", "topic"))
+                    CH.message_order())
     return acc.groupBy("module", "source_id").agg(
         last.alias("l"),
         F.count_if(F.col("action") == "upsert").alias("updates"),
