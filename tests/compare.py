@@ -14,6 +14,20 @@ TABLES = ["module_catalog", "field_mappings", "routing_rules", "crm_records", "s
           "index_documents", "index_commands", "activity_docs"]
 
 
+def _nested(x):
+    """JSON value with strings that hold JSON objects or arrays decoded too."""
+    if isinstance(x, dict):
+        return {k: _nested(v) for k, v in x.items()}
+    if isinstance(x, list):
+        return [_nested(v) for v in x]
+    if isinstance(x, str) and x.lstrip()[:1] in ("{", "["):
+        try:
+            return _nested(json.loads(x, parse_int=float))
+        except ValueError:
+            return x
+    return x
+
+
 def canon(v):
     if v is None:
         return None
@@ -21,7 +35,7 @@ def canon(v):
         s = v.lstrip()
         if s[:1] in ("{", "["):
             try:
-                return json.dumps(json.loads(v, parse_int=float), sort_keys=True, ensure_ascii=False)
+                return json.dumps(_nested(json.loads(v, parse_int=float)), sort_keys=True, ensure_ascii=False)
             except ValueError:
                 return v
         return v
