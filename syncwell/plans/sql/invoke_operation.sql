@@ -1,0 +1,21 @@
+-- Recorded service calls run through the operation registry: known methods answer with the
+-- recorded reply, anything else with an unknown-operation error.
+WITH v AS (
+  SELECT response_id AS command_id, method AS operation,
+    CASE WHEN method IN ('query', 'create', 'revise', 'upsert', 'delete', 'createTitoli',
+                         'createManifestation', 'createAbbonamento')
+         THEN body
+         ELSE '{"success":false,"error":{"code":"UNKNOWN_OPERATION","message":"no handler"}}' END AS raw
+  FROM service_responses
+),
+p AS (SELECT command_id, operation, CASE WHEN json_valid(raw) THEN raw END AS body FROM v),
+c AS (
+  SELECT *, body IS NULL
+      OR coalesce(json_type(body) = 'OBJECT' AND json_type(body, '$.success') = 'BOOLEAN'
+                  AND json_extract(body, '$.success')::VARCHAR = 'false', false) AS is_error
+  FROM p
+)
+SELECT command_id, operation, is_error,
+  CASE WHEN NOT is_error AND json_type(body) = 'OBJECT' THEN json_extract(body, '$.result')::VARCHAR END AS result,
+  CASE WHEN is_error AND json_type(body) = 'OBJECT' THEN json_extract(body, '$.error')::VARCHAR END AS error
+FROM c
