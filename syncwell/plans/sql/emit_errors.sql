@@ -111,7 +111,7 @@ SELECT l.topic, l."partition", l."offset",
   l.nameOrId AS search, l.nameOrIdFieldName AS name_field, nullif(l.date, '') AS at_time
 FROM l LEFT JOIN routing_rules r ON r.request_module = nullif(l.module, '')
 ),
-raw AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM request_messages),
+raw AS (SELECT DISTINCT topic, "partition", "offset", key, CASE WHEN json_valid(value) THEN value END AS value FROM request_messages),
 live AS (SELECT id FROM crm_records WHERE NOT deleted),
 failed AS (
   SELECT p.*, r.key FROM prepared p
