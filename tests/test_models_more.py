@@ -231,3 +231,15 @@ def test_invoke_operation_strips_reserved_params_and_answers_unknown_operations(
     got = {r.command_id: r for r in services.invoke_operation(cmds, {"echo": echo}).collect()}
     assert json.loads(got[1].result) == {"a": 1} and not got[1].is_error
     assert got[2].is_error and json.loads(got[2].error)["code"] == "UNKNOWN_OPERATION"
+
+
+def test_external_handler_calls_the_service_in_batches(spark):
+    # made-up commands and a made-up service for the test
+    cmds = spark.createDataFrame([(1, "ping", "{}"), (2, "ping", '{"x":1}')],
+                                 "command_id long, operation string, params string")
+
+    def service(pdf):
+        return pdf["params"].map(lambda p: '{"success":true,"result":' + p + "}")
+
+    got = {r.command_id: r for r in services.invoke_operation(cmds, {"ping": services.external_handler(service)}).collect()}
+    assert json.loads(got[2].result) == {"x": 1} and not got[1].is_error
