@@ -68,7 +68,8 @@ def remove_boilerplate(docs: DataFrame, key: str = "doc_id", site: str = "source
                                      lambda a: ~F.array_contains(common_lines, line_hash(a))), "\n")
         return let(rest, lambda r: F.when(2 * F.length(r) >= F.length(whole), r).otherwise(whole))
 
-    joined = docs.join(found, docs[key] == found["_key"], "left")
+    # Such documents grow with the corpus, so the join is a shuffled one at every size.
+    joined = docs.join(found.hint("merge"), docs[key] == found["_key"], "left")
     return joined.select(*[
         F.when(F.col("_common").isNull(), F.col(text)).otherwise(cleaned(F.col("_common"))).alias(text)
         if c == text else docs[c] for c in docs.columns])

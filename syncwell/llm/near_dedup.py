@@ -186,4 +186,5 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     """``docs`` with one document of each group of near duplicates, the one with the smallest key."""
     dropped = written(group_similar(docs, key, text).where(~F.col("kept")).select(F.col(key).alias("_dropped")).distinct(),
                       "near-duplicates")
-    return docs.join(dropped, docs[key] == dropped["_dropped"], "left_anti")
+    # Near duplicates grow with the corpus, so the join is a shuffled one at every size.
+    return docs.join(dropped.hint("merge"), docs[key] == dropped["_dropped"], "left_anti")

@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwell.llm import (byte_bpe, decontamination, factorization, line_dedup, near_dedup, quality_rules,
-                          token_rollup, toxicity)
+from syncwell.llm import (byte_bpe, decontamination, factorization, line_dedup, near_dedup, passage_dedup,
+                          quality_rules, token_rollup, toxicity)
 from syncwell.llm.storage import shared_folder
 
 
@@ -69,3 +69,9 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents"), _held_out(5, 0)
     judge = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
     return _predictions(toxicity.score_toxicity(docs, judge), held_out)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 400 bytes found elsewhere, and a digest of the rest."""
+    rest = passage_dedup.remove_repeated(_table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
