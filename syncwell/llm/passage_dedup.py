@@ -40,13 +40,16 @@ def sliding_least(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, length: int):
-    """Arrays (text, start, windows, anchor, content) of the segments of neighbouring texts."""
+    """Arrays (text, start, windows, anchor, content, twice) of the segments of neighbouring texts.
+
+    ``twice`` marks segments in which an anchor may stand twice, so that windows can repeat inside."""
     n, piece = len(data), min(PIECE, length)
     if n < length:
         return None
     sums = prefix_sums(data)
     at = np.arange(n - piece + 1)
-    least = sliding_least(range_hashes(sums, at, at + piece), length - piece + 1)
+    pieces, span = range_hashes(sums, at, at + piece), length - piece + 1
+    least = sliding_least(pieces, span)
     inside = np.zeros(len(least) + 1, dtype=np.int8)
     first, last = offsets[:-1], offsets[1:] - length + 1
     for b, e in zip(first[last > first], last[last > first]):
@@ -60,7 +63,18 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int):
         return None
     text = np.searchsorted(offsets, starts, side="right") - 1
     ends = np.minimum(np.append(starts[1:], n), last[text])
-    return text, starts - offsets[text], ends - starts, least[starts], range_hashes(sums, starts, ends + length - 1)
+    twins = np.searchsorted(_twins(pieces, least, span), np.stack([starts, ends + span - 1]))
+    return (text, starts - offsets[text], ends - starts, least[starts], range_hashes(sums, starts, ends + length - 1),
+            twins[1] > twins[0])
+
+
+def _twins(pieces: np.ndarray, least: np.ndarray, span: int) -> np.ndarray:
+    """Positions of pieces that are the least of some window and have an equal one close by."""
+    edge = np.full(span - 1, np.iinfo(np.uint64).max, dtype=np.uint64)
+    anchors = np.flatnonzero(pieces == ~sliding_least(np.concatenate([edge, ~least, edge]), span))
+    order = anchors[np.argsort(pieces[anchors], kind="stable")]
+    close = (pieces[order[1:]] == pieces[order[:-1]]) & (order[1:] - order[:-1] < 2 * span)
+    return np.unique(np.concatenate([order[1:][close], order[:-1][close]]))
 
 
 def _cut(length: int):
@@ -70,11 +84,11 @@ def _cut(length: int):
             for first, last in chunks(offsets):
                 found = segments(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], length)
                 if found:
-                    text, start, windows, anchor, content = found
+                    text, start, windows, anchor, content, twice = found
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).take(pa.array(text + first)), pa.array(start), pa.array(windows),
-                        pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
-                        ["key", "start", "windows", "anchor", "content"])
+                        pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
+                        pa.array(twice.astype(np.int64))], ["key", "start", "windows", "anchor", "content", "twice"])
 
     return run
 
@@ -168,14 +182,12 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     corpus, the same document included.  Null texts are empty, and texts under ``length`` bytes stay
     whole.  The integer key must be unique; other columns are ignored."""
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    cut = written(texts.mapInArrow(_cut(length), "key long, start long, windows long, anchor long, content long"),
+    cut = written(texts.mapInArrow(_cut(length), "key long, start long, windows long, anchor long, content long, twice long"),
                   "segments")
     contents = cut.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "start", "windows")).alias("at"))
+        F.count("*").alias("copies"), F.max("twice").alias("twice"), F.min(F.struct("key", "start", "windows")).alias("at"))
     contents = written(contents, "segment-contents")
-    # A segment with more windows than one piece can serve holds its anchor several times.
-    inner = F.when(F.col("at.windows") > length - min(PIECE, length) + 1, 1).otherwise(0)
-    shared = contents.groupBy("anchor").agg(F.sum(F.col("copies") + inner).alias("n")).where("n > 1").select("anchor")
+    shared = contents.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("twice")).alias("n")).where("n > 1").select("anchor")
     wanted = (
         contents.join(shared, "anchor").groupBy(F.col("at.key").alias("key"))
         .agg(F.collect_list(F.struct("at.start", "at.windows", "anchor", "content", "copies")).alias("wanted")))
