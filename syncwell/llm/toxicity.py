@@ -26,7 +26,7 @@ LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 SEPARATORS = ".-_*~'`,:;/\\ "
 # Log probability of a look-alike in place of a letter, of a separator, and of a repeated letter.
 SWAP, SEPARATE, REPEAT = -2.0, -0.5, -1.5
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 BEGINNING = 4, 5, 6
 # Unlike toxic texts that a word must mark, and how many times more often than other texts.
 MIN_TEXTS, MIN_RATIO = 10, 10
