@@ -1 +1 @@
-"""Column-level helpers: JSON classification, record ids, map overlays, time parsing and joins."""
+"""Column-level helpers: JSON classification, record ids, map overlays and time parsing."""

@@ -15,8 +15,13 @@ VARIANT_MAP = "map<string,variant>"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text; null for null, empty or invalid text."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text; null for null, empty or invalid text.
+
+    The parser ignores what follows a complete value.  The text is therefore parsed as the first of
+    two list elements, and counts only if the second is the number that was put there."""
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.variant_get(pair, "$[0]", "variant"))
 
 
 def first_char(text: Column) -> Column:

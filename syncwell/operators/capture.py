@@ -7,12 +7,13 @@ a filter that reaches the parquet scan) and the raw bodies of the CRM's sync cal
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonval as J
 from ..functions.ids import id_prefix
-from ..functions.joins import bounded_broadcast
 from ..functions.times import DEFAULT_START, epoch_seconds
 from .changes import encode_key
 
@@ -47,7 +48,7 @@ def capture_changes(records: DataFrame, catalog: DataFrame, lo=None, hi=None,
                     topic: str = "crm.changes") -> DataFrame:
     """Change messages for the records in the window whose id prefix is catalogued; the module
     is the catalog's, the value the record JSON or the quoted id of a deleted record."""
-    cat = bounded_broadcast(catalog.select("id_prefix", F.col("module").alias("cat_module")))
+    cat = catalog.select("id_prefix", F.col("module").alias("cat_module"))
     win = records.where(window_filter(lo, hi)).select("id", "deleted", "fields", "modifiedtime")
     tagged = win.withColumn("id_prefix", id_prefix(F.col("id"))).join(cat, "id_prefix", "inner")
     op = F.when(F.col("deleted"), "delete").otherwise("update")
@@ -105,7 +106,7 @@ def flatten_sync(responses: DataFrame) -> DataFrame:
 
 def capture_from_sync(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sync entries as change messages; ids whose prefix is not catalogued are dropped."""
-    cat = bounded_broadcast(catalog.select("id_prefix", F.col("module").alias("cat_module")))
+    cat = catalog.select("id_prefix", F.col("module").alias("cat_module"))
     ent = sync_entries(responses).withColumn("id_prefix", id_prefix(F.col("id"))).join(cat, "id_prefix", "inner")
     return ent.select(
         "poll_id", "polled_at", "phase", "pos", "id", "operation", "cat_module",
@@ -149,7 +150,8 @@ def describe_modules(records: DataFrame) -> DataFrame:
 def filter_records(records: DataFrame, module: str, terms: list[tuple[str, str, str]],
                    connective: str = "and", ignore_case: bool = False) -> DataFrame:
     """Whole non-deleted records of ``module`` matching ``terms`` of (field, '=' | 'like', pattern)
-    joined by 'and' or 'or'.  Patterns are bound as literals, so a quote is data; the module and
+    joined by 'and' or 'or'.  In a 'like' pattern a backslash takes the character after it literally;
+    a trailing one stands for itself.  Patterns are bound as literals, so a quote is data; the module and
     deleted predicates reach the parquet scan."""
     if connective not in ("and", "or"):
         raise ValueError("connective must be 'and' or 'or'")
@@ -165,6 +167,8 @@ def filter_records(records: DataFrame, module: str, terms: list[tuple[str, str,
         if op == "=":
             c = (F.lower(val) == F.lower(pat)) if ignore_case else (val == pat)
         elif op == "like":
+            pattern = re.sub(r"\\(.?)", lambda m: m[0] if m[1] in ("%", "_", "\\") and m[1] else m[1] or "\\\\", pattern,
+                             flags=re.DOTALL)
             c = val.ilike(pattern) if ignore_case else val.like(pattern)
         else:
             raise ValueError(f"unsupported operator {op!r}")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..functions import jsonval as J
 from ..functions import maps
 from ..functions.ids import id_prefix
-from ..functions.joins import bounded_broadcast
 from ..sources.tables import POSITION
 
 KEY_FIELDS = ["operation", "module"]
@@ -79,7 +78,7 @@ def with_record_id(df: DataFrame, value: str = "value", out: str = "rid") -> Dat
 def mapping_table(mappings: DataFrame) -> DataFrame:
     """Field mapping per module: ``module, copy_fields, match_field`` (the first match field),
     broadcast when small."""
-    return bounded_broadcast(
+    return (
         mappings.select("module", "copy_fields", F.try_element_at("match_fields", F.lit(1)).alias("match_field"))
     )
 
@@ -172,7 +171,7 @@ def map_fields(routed: DataFrame, owner: str) -> DataFrame:
 
 def tag_modules(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Records whose id prefix is catalogued, with the catalog module as ``tagged_module``."""
-    cat = bounded_broadcast(catalog.select(F.col("id_prefix"), F.col("module").alias("tagged_module")))
+    cat = catalog.select(F.col("id_prefix"), F.col("module").alias("tagged_module"))
     return records.withColumn("id_prefix", id_prefix(F.col("id"))).join(cat, "id_prefix", "inner")
 
 

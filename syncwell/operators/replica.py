@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from ..functions import jsonval as J
 from ..functions import maps
 from ..functions.ids import sequence_numbers
-from ..functions.joins import bounded_broadcast
 from ..functions.lineage import materialize
 from ..sources.tables import POSITION
 from .changes import mapping_table, message_order, with_mapped_fields
@@ -114,7 +113,7 @@ def replay(replica: DataFrame, summary: DataFrame, mappings: DataFrame, catalog:
     else:
         base = F.lit(number_base).cast("bigint")
     candidates = sequence_numbers(summary.where("last_is_update").select(*KEY), KEY, name="_cand")
-    prefixes = bounded_broadcast(catalog.select("module", "id_prefix"))
+    prefixes = catalog.select("module", "id_prefix")
     ev = (
         with_mapped_fields(summary.join(mapping_table(mappings), "module", "inner"), "last_value", owner)
         .join(candidates, KEY, "left")
@@ -183,7 +182,7 @@ def upsert_records(replica: DataFrame, commands: DataFrame, catalog: DataFrame)
     keyed = replica.select("module", "id", "record_no", "fields", "source_id")
     first = first_rows(keyed).select(*KEY, "target_id")
     base = keyed.select(F.coalesce(F.max("record_no"), F.lit(0)).alias("m")).scalar()
-    prefixes = bounded_broadcast(catalog.select("module", "id_prefix"))
+    prefixes = catalog.select("module", "id_prefix")
     numbered = sequence_numbers(last.select(*KEY), KEY, name="_cand")
     ev = last.join(numbered, KEY, "left").join(prefixes, "module", "left")
     ranked = keyed.where(F.col("source_id").isNotNull()).join(first, KEY, "left") \

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions import jsonval as J
 from ..functions import maps
 from ..functions.ids import record_number, sequence_numbers
-from ..functions.joins import bounded_broadcast, is_small
 from ..functions.lineage import materialize
 from ..functions.times import parse_utc_seconds
 from ..sources.tables import POSITION
@@ -63,7 +62,7 @@ def route_requests(messages: DataFrame, topics: dict[str, str] | None = None) ->
 
 
 def rule_table(rules: DataFrame) -> DataFrame:
-    return bounded_broadcast(rules.select(
+    return (rules.select(
         F.col("request_module").alias("module"), "create_method", "write_module", "read_module", "ticket_feed"))
 
 
@@ -115,7 +114,7 @@ def validate_lookups(routed: DataFrame, rules: DataFrame) -> DataFrame:
 def read_cover(rules: DataFrame) -> DataFrame:
     """Module read -> record modules it covers: a listed read module covers every write module
     filed under it (the read module itself is added by the caller)."""
-    return bounded_broadcast(
+    return (
         rules.groupBy("read_module").agg(F.collect_set("write_module").alias("covers"))
     )
 
@@ -151,23 +150,14 @@ def lookup_matches(valid: DataFrame, records: DataFrame, rules: DataFrame) -> Da
     by_id = req.join(recs.drop("_text"), (req["rmod"] == recs["rmod"]) & (req["search"] == recs["record_id"])) \
         .select(*[req[c] for c in POSITION], "record_id", "dated", "at_sec", "c_sec")
     requested = req.select("rmod", F.col("name_field").alias("field")).distinct()
-    if is_small(requested):
-        wanted = F.broadcast(requested.groupBy("rmod").agg(F.collect_set("field").alias("fields")))
-        narrowed = (
-            recs.join(wanted, "rmod", "inner")
-            .withColumn("fmap", J.as_object(J.parse(F.col("_text"))))
-            .withColumn("_w", F.map_filter("fmap", lambda k, v: F.array_contains(F.col("fields"), k)))
-        )
-    else:
-        modules = requested.select("rmod").distinct()
-        narrowed = recs.join(modules, "rmod", "left_semi").withColumn("_w", J.as_object(J.parse(F.col("_text"))))
+    modules = requested.select("rmod").distinct()
+    narrowed = recs.join(modules, "rmod", "left_semi").withColumn("_w", J.as_object(J.parse(F.col("_text"))))
     pairs = (
         narrowed.select("rmod", "record_id", "c_sec", F.explode(F.map_entries("_w")).alias("e"))
         .select("rmod", "record_id", "c_sec", F.col("e.key").alias("field"),
                 J.variant_text(F.col("e.value")).alias("text"))
     )
-    if not is_small(requested):
-        pairs = pairs.join(requested, ["rmod", "field"], "left_semi")
+    pairs = pairs.join(requested, ["rmod", "field"], "left_semi")
     by_name = req.join(
         pairs,
         (req["rmod"] == pairs["rmod"]) & (req["name_field"] == pairs["field"]) & (req["search"] == pairs["text"]),
@@ -186,7 +176,7 @@ def fresh_record_ids(commands: DataFrame, crm: DataFrame, catalog: DataFrame, mo
     """Numbers commands by message position (deterministic, so a retried batch gets the same ids)
     and adds ``id`` = ``<module prefix>x<number>`` above every number in use."""
     base = crm.select(F.greatest(F.max("record_no"), F.max(record_number(F.col("id")))).alias("m")).scalar()
-    prefixes = bounded_broadcast(catalog.select(F.col("module").alias(module_col), "id_prefix"))
+    prefixes = catalog.select(F.col("module").alias(module_col), "id_prefix")
     numbered = sequence_numbers(commands, POSITION, name="_seq")
     return (
         numbered.join(prefixes, module_col, "left")
@@ -350,4 +340,31 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
     feed = out(created.where("ticket_feed"), feed_topic, J.to_json_keep_nulls(F.col("fmap")),
                key=J.variant_text(F.try_variant_get(J.parse(F.col("value")), "$.barcode", "variant")))
     return {"replies": replies, "errors": errors, "feed": feed, "created": created, "records": records,
-            "revised": records.where("revised").select("id", "fields")}
+            "revised": records.where("revised").select("id", "fields").join(revision_times(revs), "id")}
+
+
+def revision_times(commands: DataFrame) -> DataFrame:
+    """``id`` and ``revised_at`` (time of the last accepted command) of every revised record."""
+    return commands.where("accepted").groupBy(F.col("target_id").alias("id")).agg(
+        F.max("ord.timestamp").alias("revised_at"))
+
+
+def with_revisions(crm: DataFrame, revised: DataFrame) -> DataFrame:
+    """The whole CRM table, all columns kept, after revisions (``id, fields, revised_at``): the new
+    fields, the owner that they name, and the time of the revision as ``modifiedtime``."""
+    new = revised.select("id", F.col("fields").alias("_fields"), "revised_at")
+    changed = F.col("revised_at").isNotNull()
+    owner = J.variant_text(F.try_variant_get(J.parse(F.col("_fields")), "$.assigned_user_id", "variant"))
+    values = {"fields": F.col("_fields"), "assigned_user_id": owner,
+              "modifiedtime": F.greatest("revised_at", "modifiedtime")}
+    return crm.join(new, "id", "left").select(*[
+        F.when(changed, values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in crm.columns])
+
+
+def created_rows(created: DataFrame) -> DataFrame:
+    """Complete CRM rows of the records that ``serve_batch`` created, stamped with the request's time."""
+    return created.select(
+        F.col("new_id").alias("id"), F.col("element_type").alias("module"), record_number(F.col("new_id")).alias("record_no"),
+        F.col("timestamp").alias("createdtime"), F.col("timestamp").alias("modifiedtime"), F.lit(False).alias("deleted"),
+        J.variant_text(F.try_element_at(F.col("fmap"), F.lit("assigned_user_id"))).alias("assigned_user_id"),
+        J.to_json_keep_nulls(F.col("fmap")).alias("fields"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import jsonval as J
 from ..functions.ids import id_prefix, record_number
-from ..functions.joins import bounded_broadcast
 from ..functions.lineage import materialize
 from ..functions.times import DEFAULT_START
 from ..operators import capture as C
@@ -67,11 +68,14 @@ def replicate_changes(spark: SparkSession, folder: str, owner: str = DEFAULT_OWN
     return out.select(*REPLICA_OUT)
 
 
-def replica_as_of(spark: SparkSession, folder: str, as_of: str = "2026-03-16 00:00:00",
+def replica_as_of(spark: SparkSession, folder: str, as_of: str | datetime = "2026-03-16 00:00:00",
                   owner: str = DEFAULT_OWNER) -> DataFrame:
-    """``replicate_changes`` over the messages stamped at or before ``as_of`` (UTC)."""
+    """``replicate_changes`` over the messages stamped at or before ``as_of``: a datetime or ISO text,
+    in UTC unless it names another zone.  Any other value raises a ValueError."""
     t = Tables(spark, folder)
-    cutoff = F.try_to_timestamp(F.lit(as_of + "Z"), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    moment = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(as_of)
+    moment = moment.replace(tzinfo=moment.tzinfo or timezone.utc)
+    cutoff = F.timestamp_micros(F.lit((moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)))
     msgs = t.change_messages.where(F.col("timestamp") <= cutoff)
     out, _ = replicate_with_quarantine(msgs, t.field_mappings, t.replica_records, t.module_catalog, owner)
     return out.select(*REPLICA_OUT)
@@ -131,7 +135,7 @@ def latest_change_per_record(spark: SparkSession, folder: str) -> DataFrame:
 def sync_change_log(responses: DataFrame, catalog: DataFrame, mappings: DataFrame) -> DataFrame:
     """Replay events of the sync change log, ordered by (polled_at, poll_id, phase, pos)."""
     log = C.capture_from_sync(responses, catalog)
-    mapped = bounded_broadcast(mappings.select(F.col("module").alias("cat_module")))
+    mapped = mappings.select(F.col("module").alias("cat_module"))
     log = log.join(mapped, "cat_module", "inner")
     return log.select(
         F.col("cat_module").alias("module"), F.col("id").alias("source_id"),
@@ -152,7 +156,7 @@ def initial_load_replica(spark: SparkSession, folder: str, owner: str = DEFAULT_
     """Backfill: every live catalogued, mapped record captured from the default start, mapped
     into an empty replica (one row per source id)."""
     t = Tables(spark, folder)
-    cat = bounded_broadcast(t.module_catalog.select("id_prefix", F.col("module")))
+    cat = t.module_catalog.select("id_prefix", F.col("module"))
     live = (
         t.crm_records.where(C.window_filter(DEFAULT_START) & ~F.col("deleted"))
         .select("id", "fields")
@@ -166,7 +170,7 @@ def initial_load_replica(spark: SparkSession, folder: str, owner: str = DEFAULT_
 
 def reconcile_replica(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    cat = bounded_broadcast(t.module_catalog.select("id_prefix", "module"))
+    cat = t.module_catalog.select("id_prefix", "module")
     live = (
         t.crm_records.where(~F.col("deleted"))
         .select("id", "fields")

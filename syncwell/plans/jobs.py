@@ -127,15 +127,14 @@ def publish_activity(spark: SparkSession, folder: str, out: str, batch: str, top
 
 def serve(spark: SparkSession, folder: str, out: str, batch: str) -> dict[str, str]:
     """Serves the request topics once: replies, dead letters and the ticket feed are appended as
-    topic rows, the CRM rows created are written beside them."""
+    topic rows, and the CRM table with the created and revised records is written beside them."""
     t = Tables(spark, folder)
     routed = Q.route_requests(t.request_messages).dropDuplicates(POSITION)
     res = Q.serve_batch(routed, t.crm_records, t.routing_rules, t.module_catalog)
     msgs = res["replies"].drop("kind").unionByName(res["errors"]).unionByName(res["feed"])
-    created = res["created"].select(*POSITION, F.col("element_type").alias("module"), F.col("new_id").alias("id"),
-                                    F.to_json("fmap").alias("fields"))
+    crm = Q.with_revisions(t.crm_records.unionByName(Q.created_rows(res["created"])), res["revised"])
     return {"messages": K.write_topic_rows(msgs, f"{out}/topics", batch),
-            "created": _write(created, f"{out}/created_records/batch={batch}")}
+            "crm": _write(crm, f"{out}/crm_records")}
 
 
 def create(spark: SparkSession, folder: str, out: str) -> str:
@@ -149,16 +148,29 @@ def create(spark: SparkSession, folder: str, out: str) -> str:
     return _write(t.crm_records.unionByName(rows), f"{out}/crm_records")
 
 
+def _revised_crm(t: Tables, changed: DataFrame, commands: DataFrame) -> DataFrame:
+    return Q.with_revisions(t.crm_records, changed.select("id", "fields").join(Q.revision_times(commands), "id"))
+
+
 def revise(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
-    return {"crm": _write(PR.revise_records(spark, folder), f"{out}/crm_records"),
+    """The CRM table after the revise requests, which change the fields that they send."""
+    t, changed = Tables(spark, folder), PR.revise_records(spark, folder)
+    return {"crm": _write(_revised_crm(t, changed, PR.revise_commands(t)), f"{out}/crm_records"),
             "quarantine": _write(PR.revise_rejects(spark, folder), f"{out}/revise_quarantine")}
 
 
 def update(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
-    return {"crm": _write(PR.update_records(spark, folder), f"{out}/crm_records"),
+    """The CRM table after the revise requests taken as updates, which replace all fields."""
+    t, changed = Tables(spark, folder), PR.update_records(spark, folder)
+    return {"crm": _write(_revised_crm(t, changed, PR.revise_commands(t)), f"{out}/crm_records"),
             "quarantine": _write(PR.revise_rejects(spark, folder), f"{out}/update_quarantine")}
 
 
+def quarantine(spark: SparkSession, folder: str, out: str) -> str:
+    """The change messages that do not decode, with the reason."""
+    return _write(PC.change_quarantine(spark, folder), f"{out}/change_quarantine")
+
+
 def index(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """Writes the index after all commands, the rejected commands and the generated ids."""
     t = Tables(spark, folder)

@@ -9,7 +9,6 @@ from ..functions import jsonval as J
 from ..functions.lineage import materialize
 from ..functions.times import day_utc, hour_utc, parse_utc_seconds, seconds_between
 from ..functions.ids import id_prefix
-from ..functions.joins import bounded_broadcast
 from ..operators import capture as C
 from ..operators import changes as CH
 from ..operators import ordered as O
@@ -180,7 +179,7 @@ def sync_poll_report(spark: SparkSession, folder: str) -> DataFrame:
         .when(J.parse(F.col("body")).isNull(), "invalid_json")
         .when(J.json_kind(F.col("body")) != "object", "not_object")
         .otherwise("ok").alias("status"))
-    cat = bounded_broadcast(t.module_catalog.select("id_prefix", F.lit(True).alias("known")))
+    cat = t.module_catalog.select("id_prefix", F.lit(True).alias("known"))
     entries = C.sync_entries(t.sync_responses).withColumn("id_prefix", id_prefix(F.col("id"))) \
         .join(cat, "id_prefix", "left")
     counts = entries.groupBy("poll_id").agg(

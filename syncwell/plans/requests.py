@@ -62,25 +62,26 @@ def create_records(spark: SparkSession, folder: str) -> DataFrame:
         *POSITION, "module", "id", "fields")
 
 
-def _revise_commands(t: Tables) -> DataFrame:
+def revise_commands(t: Tables) -> DataFrame:
+    """The revise requests of the request topics, each marked as accepted or not."""
     live_ids = t.crm_records.where(~F.col("deleted")).select("id")
     return Q.revise_commands(_routed(t), live_ids)
 
 
 def update_records(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return Q.update_records(t.crm_records, _revise_commands(t))
+    return Q.update_records(t.crm_records, revise_commands(t))
 
 
 def revise_records(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return Q.revise_records(t.crm_records, _revise_commands(t))
+    return Q.revise_records(t.crm_records, revise_commands(t))
 
 
 def revise_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Revise commands that name no live record, with the reason (quarantine)."""
     t = Tables(spark, folder)
-    c = _revise_commands(t).where(~F.col("accepted"))
+    c = revise_commands(t).where(~F.col("accepted"))
     return c.select(*POSITION, F.when(F.col("target_id").isNull(), "no_id").otherwise("unknown_id").alias("reason"))
 
 

@@ -43,6 +43,10 @@ def _mask_char(sid: Column) -> Column:
     return expr.otherwise(F.lit("\u2591"))
 
 
+# A sessionID member's value in JSON text: a string with its quotes, or another scalar.
+SESSION_ID = r'"sessionID"\s*:\s*("(?:[^"\\]|\\.)*"|[^,}\s]+)'
+
+
 def audit_lines(messages: DataFrame) -> DataFrame:
     """One line per message: 'Topic - t, Key - k, Partition - p, Value: v' (null printed as null),
     with the key's sessionID masked wherever it appears in the line."""
@@ -53,13 +57,15 @@ def audit_lines(messages: DataFrame) -> DataFrame:
         F.lit("Topic - "), null_text("topic"), F.lit(", Key - "), null_text("key"),
         F.lit(", Partition - "), F.col("partition").cast("string"), F.lit(", Value: "), null_text("value"),
     )
-    with_sid = messages.withColumn("_sid", J.string_member(J.parse(F.col("key")), "sessionID"))
-    sid = F.col("_sid")
-    masked = F.when(
-        sid.isNotNull() & (F.length(sid) > 0),
-        F.replace(line, sid, F.repeat(_mask_char(sid), 8)),
-    ).otherwise(line)
-    return with_sid.select("topic", "partition", "offset", masked.alias("line"))
+    # The id as the key writes it, escapes included, and as it reads after decoding.
+    written = F.regexp_extract(F.coalesce("key", F.lit("")), SESSION_ID, 1)
+    decoded = J.variant_text(F.try_variant_get(J.parse(F.col("key")), "$.sessionID", "variant"))
+    with_ids = messages.withColumns({"_written": F.trim(written, F.lit('"')), "_decoded": F.coalesce(decoded, F.lit(""))})
+    masked = line
+    for name in ("_written", "_decoded"):
+        sid = F.col(name)
+        masked = F.when((F.length(sid) > 0) & (sid != "null"), F.replace(masked, sid, F.repeat(_mask_char(sid), 8))).otherwise(masked)
+    return with_ids.select("topic", "partition", "offset", masked.alias("line"))
 
 
 def write_json_export(rows: DataFrame, path: str) -> None:

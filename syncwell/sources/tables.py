@@ -13,30 +13,9 @@ def path_of(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables smaller than this are never re-spread: their scan costs less than a shuffle.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Scan-parallelism guard.  A table stored as few large row groups scans in few tasks, which
-    leaves cores idle during JSON decoding; such a scan is spread round-robin over the default
-    parallelism.  A table of many files already yields enough partitions and is returned as is,
-    so no shuffle is added at scale."""
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() >= target:
-            return df
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) expose no partition counts.
-        return df
-    return df.repartition(target) if size >= min_bytes else df
-
-
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads table ``name`` of ``folder`` (see ``spread``).  Column pruning and filters still reach
-    the parquet scan, which sits below the repartition."""
-    return spread(spark.read.parquet(path_of(folder, name)))
+    """Reads table ``name`` of ``folder``."""
+    return spark.read.parquet(path_of(folder, name))
 
 
 class Tables:
