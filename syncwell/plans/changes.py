@@ -13,6 +13,7 @@ from ..functions.lineage import materialize
 from ..functions.times import DEFAULT_START
 from ..operators import capture as C
 from ..operators import changes as CH
+from ..operators import repair as RP
 from ..operators import replica as R
 from ..sources.tables import POSITION, Tables
 
@@ -168,21 +169,41 @@ def initial_load_replica(spark: SparkSession, folder: str, owner: str = DEFAULT_
     return mapped.select("module", "source_id", J.to_json_keep_nulls(F.col("mapped")).alias("fields"))
 
 
-def reconcile_replica(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    cat = t.module_catalog.select("id_prefix", "module")
+def reconcile(records: DataFrame, catalog: DataFrame, mappings: DataFrame, replica: DataFrame) -> DataFrame:
+    """Status of every source id that is live in ``records`` or linked from ``replica``."""
     live = (
-        t.crm_records.where(~F.col("deleted"))
+        records.where(~F.col("deleted"))
         .select("id", "fields")
         .withColumn("id_prefix", id_prefix(F.col("id")))
-        .join(cat, "id_prefix", "inner")
-        .join(CH.mapping_table(t.field_mappings), "module", "inner")
+        .join(catalog.select("id_prefix", "module"), "id_prefix", "inner")
+        .join(CH.mapping_table(mappings), "module", "inner")
         .select("module", F.col("id").alias("source_id"),
                 J.as_object(J.parse(F.col("fields"))).alias("src_map"),
                 "copy_fields", "match_field", F.lit(True).alias("is_live"))
     )
-    keyed = R.keyed_replica(t.replica_records, t.field_mappings)
-    return R.reconcile(live, keyed)
+    return R.reconcile(live, R.keyed_replica(replica, mappings))
+
+
+def reconcile_replica(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reconcile(t.crm_records, t.module_catalog, t.field_mappings, t.replica_records)
+
+
+def repair_replica(spark: SparkSession, folder: str) -> DataFrame:
+    """Change messages that bring the replica back in line with the live CRM records."""
+    return RP.repair_messages(reconcile_replica(spark, folder), Tables(spark, folder).crm_records)
+
+
+def recapture_missed_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of the CRM records whose current state never reached the change topic."""
+    t = Tables(spark, folder)
+    return RP.missed_changes(C.capture_changes(t.crm_records, t.module_catalog), t.change_messages)
+
+
+def record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every replicated record on the change topic, with its time span."""
+    t = Tables(spark, folder)
+    return RP.record_history(t.change_messages, t.field_mappings)
 
 
 def capture_changes(spark: SparkSession, folder: str, lo=None, hi=None, topic: str = CHANGE_TOPIC) -> DataFrame:

@@ -154,19 +154,11 @@ def service_error_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("responses"))
 
 
-def invoke_operation(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs the recorded service calls through the operation registry: each recorded reply is a
-    command whose handler answers with the body the service returned."""
-    r = Tables(spark, folder).service_responses
-    commands = r.select(F.col("response_id").alias("command_id"), F.col("method").alias("operation"),
-                        F.to_json(F.struct("request_offset")).alias("params"), "body")
-
-    def recorded(df: DataFrame) -> DataFrame:
-        return df.select("command_id", "body")
-
-    methods = ["query", "create", "revise", "upsert", "delete", "createTitoli",
-               "createManifestation", "createAbbonamento"]
-    return S.invoke_operation(commands, {m: recorded for m in methods})
+def invoke_operation(spark: SparkSession, folder: str, handlers: dict[str, S.Handler] | None = None) -> DataFrame:
+    """Runs the operation commands through ``handlers``, by default ``retrieve`` and ``describe``
+    answered from the CRM record table."""
+    t = Tables(spark, folder)
+    return S.invoke_operation(t.operation_commands, S.record_handlers(t.crm_records) if handlers is None else handlers)
 
 
 def sync_poll_report(spark: SparkSession, folder: str) -> DataFrame:
