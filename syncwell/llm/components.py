@@ -1,4 +1,8 @@
-"""Connected components of large graphs by alternating star contractions."""
+"""Connected components of large graphs by alternating star contractions.
+
+The centre of a star can have a large part of all edges.  Each join therefore reads both of its sides
+from written tables, with no aggregation in between, so that adaptive execution can split such a node.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +15,14 @@ from syncwell.llm.storage import written
 def _large_star(edges: DataFrame) -> DataFrame:
     """Links every larger neighbour of a node with the smallest node around it."""
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("k"), F.least("u", "m").alias("m"))
+    least = written(both.groupBy("u").agg(F.min("v").alias("m")).select(
+        F.col("u").alias("k"), F.least("u", "m").alias("m")), "least-neighbours")
     return both.where("v > u").join(least, F.col("u") == F.col("k")).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Links a node and its smaller neighbours with the smallest of them."""
-    least = edges.groupBy(F.col("u").alias("k")).agg(F.min("v").alias("m"))
+    least = written(edges.groupBy(F.col("u").alias("k")).agg(F.min("v").alias("m")), "least-neighbours")
     moved = edges.join(least, F.col("u") == F.col("k")).where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(least.select("k", "m"))
 

@@ -148,15 +148,17 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     sketches = written(texts.mapInArrow(
         _sketch(shingle_words), "key long, node long, n_shingles long, registers binary, bands array<long>"), "sketches")
-    filled = sketches.where("node is not null")
-
-    bands = filled.select("node", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other")
+    nodes = written(
+        sketches.where("node is not null").groupBy("node").agg(
+            F.min("key").alias("key"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"),
+            F.first("registers").alias("registers"), F.first("bands").alias("bands")), "nodes")
+
+    bands = nodes.select("node", F.explode("bands").alias("band"))
+    shared = written(bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
+                     .where("hub != other").select("band", "hub"), "shared-bands")
     clusters = written(components(bands.join(shared, "band").select("node", "hub")), "clusters")
 
-    firsts = filled.join(clusters, "node").groupBy("node", "component").agg(
-        F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"))
-    firsts = written(firsts, "cluster-members")
+    firsts = written(nodes.join(clusters, "node").select("node", "component", "key", "n", "registers"), "cluster-members")
     sizes = firsts.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = firsts.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     pieces = (
@@ -170,9 +172,8 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
 
     joined = components(links)
     smallest = (
-        filled.groupBy("node").agg(F.min("key").alias("least"), F.count("*").alias("copies"))
-        .join(joined, "node", "left").where("copies > 1 or component is not null")
-        .withColumn("component", F.coalesce("component", "node")))
+        nodes.select("node", "copies", F.col("key").alias("least")).join(joined, "node", "left")
+        .where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "node")))
     smallest = written(smallest, "linked-nodes")
     ids = smallest.groupBy("component").agg(F.min("least").alias("component_id"))
     named = written(smallest.join(ids, "component").select("node", "component_id"), "components")
