@@ -6,6 +6,8 @@
    found only once cannot belong to a repeated window and are left out.
 3. The segments of one anchor meet in one task, once per content.  Their suffixes are put in order by
    induced sorting, and neighbours in that order with a common prefix of ``length`` bytes are repeated.
+   An anchor inside a passage that very many texts share has a segment of its own content for each of
+   them.  The windows of such an anchor are dealt out by their hashes and counted instead.
 4. The repeated windows of every document are merged, and the bytes that they cover are removed.
 """
 
@@ -15,7 +17,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncwell.llm.hashing import chunks, mix, prefix_sums, range_hashes, text_buffers
@@ -26,6 +28,8 @@ LENGTH = 400
 PIECE = 64
 # Text bytes that are sorted together, unless the segments of one anchor have more.
 SORTED_BYTES = 4_000_000
+# Different segments of one anchor that are sorted in one task; the windows of more are counted by hash.
+SORTED_SEGMENTS = 1000
 
 
 def sliding_least(values: np.ndarray, size: int) -> np.ndarray:
@@ -94,18 +98,44 @@ def _cut(length: int):
 
 
 def _pick(length: int):
+    """Cuts the wanted segments out of texts: their bytes, or hashes of all their windows if ``many``."""
+    columns = ["anchor", "content", "copies"]
+    schema = pa.schema([(c, pa.int64()) for c in columns]
+                       + [("bytes", pa.binary()), ("at", pa.int64()), ("window", pa.int64())])
+
+    def rows(wanted, n, **others):
+        named = {c: np.repeat(np.array([w[c] for w in wanted], dtype=np.int64), n) for c in columns} | others
+        size = len(named["anchor"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(named[f.name], f.type) if f.name in named else pa.nulls(size, f.type) for f in schema], schema=schema)
+
     def run(batches):
         for batch in batches:
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
                 text = (text or "").encode()
-                parts = [text[w["start"]:w["start"] + w["windows"] + length - 1] for w in wanted]
-                yield pa.RecordBatch.from_arrays([
-                    *[pa.array([w[c] for w in wanted], pa.int64()) for c in ("anchor", "content", "copies")],
-                    pa.array(parts, pa.binary())], ["anchor", "content", "copies", "bytes"])
+                part = lambda w: text[w["start"]:w["start"] + w["windows"] + length - 1]
+                few = [w for w in wanted if not w["many"]]
+                yield rows(few, 1, bytes=[part(w) for w in few])
+                for w in wanted:
+                    if w["many"]:
+                        at = np.arange(w["windows"])
+                        hashes = range_hashes(prefix_sums(np.frombuffer(part(w), dtype=np.uint8)), at, at + length)
+                        yield rows([w], w["windows"], at=at, window=hashes.view(np.int64))
 
     return run
 
 
+def _counted(windows: DataFrame) -> DataFrame:
+    """Runs (anchor, content, first, last) of neighbouring ``windows`` whose hash occurs more than once."""
+    several = written(windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window"),
+                      "frequent-windows")
+    # One segment's windows, in order: within a run, the position grows as fast as the row number.
+    place = F.row_number().over(Window.partitionBy("anchor", "content").orderBy("at"))
+    return (windows.join(several, "window", "left_semi").select("anchor", "content", "at", (F.col("at") - place).alias("run"))
+            .groupBy("anchor", "content", "run").agg(F.min("at").alias("first"), (F.max("at") + 1).alias("last"))
+            .select("anchor", "content", "first", "last"))
+
+
 def repeated_windows(parts: list[bytes], copies: np.ndarray, length: int) -> list[np.ndarray]:
     """For each part, whether the window at each of its first positions occurs elsewhere too."""
     text = np.frombuffer(b"".join(parts), dtype=np.uint8)
@@ -187,15 +217,20 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     contents = cut.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.max("twice").alias("twice"), F.min(F.struct("key", "start", "windows")).alias("at"))
     contents = written(contents, "segment-contents")
-    shared = contents.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("twice")).alias("n")).where("n > 1").select("anchor")
+    shared = written(
+        contents.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("twice")).alias("n"), F.count("*").alias("contents"))
+        .where("n > 1").select("anchor", (F.col("contents") > SORTED_SEGMENTS).alias("many")), "shared-anchors")
     wanted = (
         contents.join(shared, "anchor").groupBy(F.col("at.key").alias("key"))
-        .agg(F.collect_list(F.struct("at.start", "at.windows", "anchor", "content", "copies")).alias("wanted")))
-    parts = texts.join(wanted.hint("merge"), "key").select("text", "wanted").mapInArrow(
-        _pick(length), "anchor long, content long, copies long, bytes binary")
-    repeated = written(
-        parts.repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_compare(length), "anchor long, content long, first long, last long"), "repeated-windows")
+        .agg(F.collect_list(F.struct("at.start", "at.windows", "anchor", "content", "copies", "many")).alias("wanted")))
+    parts = written(texts.join(wanted.hint("merge"), "key").select("text", "wanted").mapInArrow(
+        _pick(length), "anchor long, content long, copies long, bytes binary, at long, window long"), "segment-parts")
+    sorted_parts = (
+        parts.where("window is null").select("anchor", "content", "copies", "bytes")
+        .repartition("anchor").sortWithinPartitions("anchor")
+        .mapInArrow(_compare(length), "anchor long, content long, first long, last long"))
+    counted = _counted(parts.where("window is not null").select("anchor", "content", "copies", "at", "window"))
+    repeated = written(sorted_parts.union(counted), "repeated-windows")
     spans = (
         cut.join(repeated, ["anchor", "content"]).groupBy("key")
         .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("b"), (F.col("start") + F.col("last")).alias("e")))

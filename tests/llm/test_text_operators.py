@@ -114,7 +114,9 @@ def test_suffix_order_with_queues_on_disk(monkeypatch):
         assert suffix_sort.suffix_order(text, 2 * len(raw)).tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
 
 
-def test_repeated_passages_match_brute_force(docs):
+@pytest.mark.parametrize("sorted_segments", [1000, 0])
+def test_repeated_passages_match_brute_force(docs, monkeypatch, sorted_segments):
+    monkeypatch.setattr(passage_dedup, "SORTED_SEGMENTS", sorted_segments)
     raw = [(t or "").encode() for t in TEXTS]
     counts = Counter(b[i:i + 400] for b in raw for i in range(len(b) - 399))
     got = {r.doc_id: r for r in passage_dedup.remove_repeated(docs).collect()}
