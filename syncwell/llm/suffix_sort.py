@@ -71,7 +71,7 @@ def _types(text: np.ndarray) -> np.ndarray:
     """Whether the suffix at each position is of type S.  The last one, before the end, is not."""
     step = np.diff(text.astype(np.int16), append=-1)
     changes = np.flatnonzero(step)
-    return step[changes[np.searchsorted(changes, np.arange(len(text)))]] > 0
+    return np.repeat(step[changes] > 0, np.diff(changes, prepend=-1))
 
 
 def _induce(text: np.ndarray, small: np.ndarray, stars: np.ndarray) -> np.ndarray:
@@ -97,13 +97,26 @@ def _induce(text: np.ndarray, small: np.ndarray, stars: np.ndarray) -> np.ndarra
 
 
 def _ranks(names: np.ndarray, pieces: int) -> np.ndarray:
-    """Ranks of the suffixes of ``names`` by their first ``pieces`` values, doubling what is compared."""
-    step, ranks = 1, names
-    while step < pieces and len(ranks) and ranks.max() + 1 < len(ranks):
-        following = np.zeros(len(ranks), dtype=np.int64)
-        following[:-step] = ranks[step:] + 1
-        ranks = np.unique(ranks * (len(ranks) + 1) + following, return_inverse=True)[1]
-        step *= 2
+    """Ranks of the suffixes of ``names`` by their first ``pieces`` values, doubling what is compared.
+
+    A rank is the place of the first suffix of its group, so that only groups with ties are sorted again."""
+    n, step = len(names), 0
+    ranks, tied = np.zeros(n, dtype=np.int64), np.arange(n)
+    while len(tied) and step < pieces:
+        if step:
+            following = np.where(tied + step < n, ranks[np.minimum(tied + step, n - 1)] + 1, 0)
+        else:
+            following = names
+        key = ranks[tied] * (n + 1) + following
+        order = np.argsort(key)
+        tied, key, old = tied[order], key[order], ranks[tied[order]]
+        starts = np.flatnonzero(np.diff(key, prepend=-1))
+        group = np.flatnonzero(np.diff(old, prepend=-1))
+        first = np.repeat(group, np.diff(group, append=len(old)))[starts]
+        sizes = np.diff(starts, append=len(tied))
+        ranks[tied] = np.repeat(old[starts] + starts - first, sizes)
+        tied = tied[np.repeat(sizes > 1, sizes)]
+        step = max(1, 2 * step)
     return ranks
 
 
@@ -122,7 +135,7 @@ def suffix_order(text: np.ndarray, depth: int, sums: np.ndarray | None = None) -
     order = order[is_star[order]]
     ends = np.append(stars[1:] + 1, len(text))
     sums = prefix_sums(text) if sums is None else sums
-    piece = np.searchsorted(stars, order)
+    piece = (np.cumsum(is_star) - 1)[order]
     content, length = range_hashes(sums, stars, ends)[piece], (ends - stars)[piece]
     # The last piece ends with the text and equals no other.
     new = (content[1:] != content[:-1]) | (length[1:] != length[:-1]) | (np.maximum(piece[1:], piece[:-1]) == len(stars) - 1)
