@@ -7,11 +7,14 @@ Lines whose estimate is close to the limit get an exact distinct count.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncwell.llm.near_dedup import MIN_PERCENT, SHINGLE_WORDS
 from syncwell.llm.storage import written
-from syncwell.llm.text import SPACE, let
+from syncwell.llm.text import window_hashes, words
 
 MIN_SITES = 10
 MIN_WORDS = 3
@@ -19,6 +22,9 @@ MIN_WORDS = 3
 LOG_REGISTERS = 10
 # Estimates this close to the limit (five standard errors) are counted exactly.
 MARGIN = 5 * 1.04 / 2 ** (LOG_REGISTERS / 2)
+# Three least hashes make a band.  Texts with a similarity of 0.8 share none of the 12 with a probability of 0.0002.
+_random = random.Random(20240229)
+BANDS = [[_random.getrandbits(63) for _ in range(3)] for _ in range(12)]
 
 
 def line_hash(line: Column) -> Column:
@@ -49,27 +55,70 @@ def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return wide.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line").union(exact.select("line"))
 
 
+def copied_texts(texts: DataFrame) -> DataFrame:
+    """Hashes (``node``) of the texts in rows (site, text) that another site holds too, equal or nearly so.
+
+    Nearly equal are texts whose sets of word shingles are as similar as near-duplicate removal asks for.
+    Texts that share a band of least hashes are candidates, and each is compared with one of another site."""
+    shingles = F.array_distinct(window_hashes(words(F.lower("text")), SHINGLE_WORDS))
+    nodes = written(
+        texts.groupBy(F.xxhash64("text").alias("node")).agg(
+            F.min("site").alias("least"), F.max("site").alias("most"), F.first("text").alias("text"))
+        .select("node", "least", "most", shingles.alias("shingles")), "distinct-texts")
+
+    def least_hash(mask: int) -> Column:
+        return F.array_min(F.transform("shingles", lambda h: h.bitwiseXOR(F.lit(mask))))
+
+    def band(masks: list[int]) -> Column:
+        return F.xxhash64(F.lit(masks[0]), *map(least_hash, masks))
+
+    bands = written(nodes.where(F.size("shingles") > 0).select(
+        "node", "least", "most", F.explode(F.array(*[band(m) for m in BANDS])).alias("band")), "text-bands")
+    # The texts on the first and the last site of a band: one of them is on another site than any given text.
+    ends = bands.where("least is not null").groupBy("band").agg(
+        F.min(F.struct("least", "node")).alias("first"), F.max(F.struct("most", "node")).alias("last"))
+    pairs = (bands.where("least <=> most").join(ends, "band")
+             .select("node", F.expr("case when not first.least <=> least then first.node "
+                                    "when not last.most <=> least then last.node end").alias("other"))
+             .dropna().distinct())
+    other = nodes.select(F.col("node").alias("other"), F.col("shingles").alias("others"))
+    near = (pairs.join(nodes.select("node", "shingles"), "node").join(other, "other")
+            .withColumn("common", F.size(F.array_intersect("shingles", "others")))
+            .where(100 * F.col("common") >= MIN_PERCENT * (F.size("shingles") + F.size("others") - F.col("common"))))
+    return nodes.where("least != most").select("node").union(near.select("node").distinct())
+
+
 def remove_boilerplate(docs: DataFrame, key: str = "doc_id", site: str = "source", text: str = "text",
                        min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with the boilerplate lines taken out of ``text``; all rows and columns stay.
 
-    A document in which over half of the characters would go keeps its whole text: it is a copy of
-    documents on other sites, which is the business of document deduplication.  Null and empty
-    texts, and lines under three words, stay as they are.  A null site counts as no site.  Rows that
-    share a key are each cleaned of the lines found in any of them."""
+    A copy of a document on another site keeps its whole text if over half of its characters would go:
+    its lines are on many sites because the document is, which is the business of document
+    deduplication.  So does a document without any other line, which has no text of its own.  Null and
+    empty texts, and lines under three words, stay as they are.  A null site counts as no site.  Rows
+    that share a key are each cleaned of the lines found in any of them."""
     lines = written(lines_of(docs, key, site, text), "lines")
     common = written(boilerplate(lines, min_sites), "boilerplate")
     found = lines.join(common, "line").groupBy("key").agg(F.collect_set("line").alias("common_lines"))
     found = written(found, "documents-with-boilerplate").withColumnsRenamed({"key": "_key", "common_lines": "_common"})
 
-    def cleaned(common_lines: Column) -> Column:
-        whole = F.col(text)
-        rest = F.array_join(F.filter(F.split(whole, "\n"),
-                                     lambda a: ~F.array_contains(common_lines, line_hash(a))), "\n")
-        return let(rest, lambda r: F.when(2 * F.length(r) >= F.length(whole), r).otherwise(whole))
-
+    rest = F.array_join(F.filter(F.split(F.col(text), "\n"),
+                                 lambda a: ~F.array_contains(F.col("_common"), line_hash(a))), "\n")
     # Such documents grow with the corpus, so the join is a shuffled one at every size.
     joined = docs.join(found.hint("merge"), docs[key] == found["_key"], "left")
-    return joined.select(*[
-        F.when(F.col("_common").isNull(), F.col(text)).otherwise(cleaned(F.col("_common"))).alias(text)
-        if c == text else docs[c] for c in docs.columns])
+    joined = written(joined.select(*[docs[c] for c in docs.columns],
+                                   F.when(F.col("_common").isNotNull(), rest).alias("_rest")), "cleaned-documents")
+
+    whole, left = F.length(text), F.length("_rest")
+    # A near copy of a text that loses over half loses a quarter at least.
+    copied = written(copied_texts(joined.where(4 * left <= 3 * whole).select(
+        F.col(site).alias("site"), F.col(text).alias("text"))), "copied-texts").select(F.col("node").alias("_node"))
+    mostly = F.coalesce((2 * left < whole) & F.col("_rest").rlike(r"\S"), F.lit(False))
+    cleaned = F.when(F.col("_rest").rlike(r"\S"), F.col("_rest")).otherwise(F.col(text))
+
+    def with_text(rows: DataFrame, new: Column) -> DataFrame:
+        return rows.select(*[new.alias(c) if c == text else F.col(c) for c in docs.columns])
+
+    short = joined.where(mostly).join(copied, F.xxhash64(text) == F.col("_node"), "left")
+    return with_text(joined.where(~mostly), cleaned).union(
+        with_text(short, F.when(F.col("_node").isNull(), F.col("_rest")).otherwise(F.col(text))))

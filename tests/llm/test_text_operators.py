@@ -83,6 +83,18 @@ def test_lines_on_many_sites_go(spark):
     assert all(out[i] == rows[i][1].replace(common + "\n", "") for i in range(24))
 
 
+def test_short_pages_lose_header_and_footer_but_copies_stay(spark):
+    # Invented pages: a header and footer around few words of their own, and a widely copied document.
+    header, footer = prose(50, 12), prose(51, 12)
+    pages = [(i, f"{header}\n{prose(i, 8)}\n{footer}", f"site{i % 12}") for i in range(24)]
+    article = "\n".join(prose(60 + i, 20) for i in range(12))
+    copies = [(100 + i, article, f"site{i}") for i in range(12)]
+    near = [(200, article.replace("\n", " new\n", 1), "site3"), (201, article + "\nRead more", None)]
+    out = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(
+        spark.createDataFrame(pages + copies + near, "doc_id long, text string, source string")).collect()}
+    assert out == {i: prose(i, 8) for i in range(24)} | {i: t for i, t, _ in copies + near}
+
+
 @pytest.mark.parametrize("size", [4, 5])
 def test_near_duplicates_match_all_pairs(docs, size):
     def shingles(text):
