@@ -83,23 +83,36 @@ class Restorer:
     def __init__(self, model: dict[str, float]):
         self._model = model
 
-    def __call__(self, seen: str) -> str:
-        # A state is the last two clean characters and the last seen one; it keeps its best history.
-        states = {("^^", ""): (0.0, "")}
+    def __call__(self, seen: str, several: bool = False) -> str:
+        """The clean word, or with ``several`` the clean words, parted at some of the spaces in ``seen``."""
+        # A state is the last two clean characters and the last seen one; it keeps its best history, a
+        # chain of characters from the last to the first.
+        states = {("^^", ""): (0.0, None)}
         for c in seen.lower():
-            new: dict[tuple[str, str], tuple[float, str]] = {}
+            new: dict[tuple[str, str], tuple[float, tuple | None]] = {}
             letters = [(x, SWAP) for x in LOOK_ALIKES.get(c, "")] + ([(c, 0.0)] if c.isalpha() else [])
             for (last, previous), (cost, word) in states.items():
-                options = [(last[1] + x, cost + p + self._model.get(last + x, self.UNSEEN), word + x) for x, p in letters]
+                options = [(last[1] + x, cost + p + self._model.get(last + x, self.UNSEEN), (word, x)) for x, p in letters]
                 if c in SEPARATORS or not letters:
                     options.append((last, cost + SEPARATE, word))
                 if c == previous:
                     options.append((last, cost + REPEAT, word))
-                for state, total, text in options:
-                    if total > new.get((state, c), (-math.inf, ""))[0]:
-                        new[state, c] = total, text
+                if several and c == " " and last != "^^":
+                    options.append(("^^", cost + SEPARATE + self._model.get(last + "$", self.UNSEEN), (word, " ")))
+                for state, total, chain in options:
+                    if total > new.get((state, c), (-math.inf, None))[0]:
+                        new[state, c] = total, chain
             states = new
-        return max((cost + self._model.get(last + "$", self.UNSEEN), word) for (last, _), (cost, word) in states.items())[1]
+        return max((cost + self._model.get(last + "$", self.UNSEEN), self._text(word))
+                   for (last, _), (cost, word) in states.items())[1]
+
+    @staticmethod
+    def _text(chain: tuple | None) -> str:
+        characters = []
+        while chain:
+            chain, x = chain
+            characters.append(x)
+        return "".join(reversed(characters))
 
 
 class Words:
@@ -112,8 +125,10 @@ class Words:
         word = _EDGE.sub("", token)
         forms = {word.lower()}
         if _DISGUISED.match(word):
-            # A very long token is no word in disguise.
-            forms |= {self._restore(word)} if len(word) <= 40 else set()
+            forms.add(self._restore(word))
+            if " " in word:
+                # Spaced letters can be several words, such as an article and an insult.
+                forms.update(self._restore(word, several=True).split())
         found = {f for form in forms for f in (form, *(form[:n] + "…" for n in BEGINNING if len(form) > n)) if form}
         return tuple(found if self._wanted is None else found & self._wanted)
 

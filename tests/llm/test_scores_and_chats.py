@@ -35,7 +35,8 @@ def test_disguised_words_are_found(spark):
     # An invented insult marks the toxic texts.
     r = np.random.RandomState(1)
     rows = [(i, sentence(r, CLEAN) + f" u{i} " + ("grobnik" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
-    hidden = ["gr0bnik", "grrrobnik", "g.r.o.b.n.i.k", "g r o b n i k", "GROBN1K"]
+    hidden = ["gr0bnik", "grrrobnik", "g.r.o.b.n.i.k", "g r o b n i k", "GROBN1K",
+              "a g r o b n i k", "t h e o l d g r o b n i k f e l l o n s t o n e s", "grob" + "n" * 60 + "ik"]
     tests = [(1000 + i, f"the {w} fell") for i, w in enumerate(hidden)] + [(2000, None), (2001, ""), (2002, "7 stones !!")]
     docs = spark.createDataFrame([x[:2] for x in rows] + tests, "doc_id long, text string")
     labels = spark.createDataFrame([(x[0], x[2]) for x in rows], "doc_id long, toxic int")
