@@ -18,6 +18,9 @@ from ..functions.times import DEFAULT_START, epoch_seconds
 from .changes import encode_key
 
 ENTRY_TYPE = "array<struct<phase:int,pos:int,elem:variant>>"
+BODY_TYPE = "array<struct<updated:array<variant>,deleted:array<variant>,mark:bigint>>"
+# The same strictness as the VARIANT parser.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _start(lo) -> int:
@@ -68,21 +71,23 @@ def sync_entries(responses: DataFrame) -> DataFrame:
 
     Bodies that are null, invalid or not objects give nothing; so do missing lists.  Updated
     elements must be objects with a string id (phase 0), deleted elements strings (phase 1); pos
-    is the 0-based place in the list.  Both lists are unpacked in one pass over the body.
+    is the 0-based place in the list.  Both lists are unpacked in one pass over the body, each element
+    into a VARIANT of its own, whose size limit thus does not bound the body.
     """
-    v = F.col("_v")
+    # The second list element shows that the body is one complete value.
+    mark = F.xxhash64("body")
+    lists = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"mark":'), mark.cast("string"), F.lit("}]")), BODY_TYPE, STRICT)
 
-    def entries(path: str, phase: int):
-        arr = F.try_variant_get(v, path, "array<variant>")
+    def entries(name: str, phase: int):
         return F.transform(
-            arr, lambda e, i: F.struct(F.lit(phase).alias("phase"), i.alias("pos"), e.alias("elem"))
+            F.col("_v")[0][name], lambda e, i: F.struct(F.lit(phase).alias("phase"), i.alias("pos"), e.alias("elem"))
         )
 
-    both = F.flatten(F.filter(F.array(entries("$.updated", 0), entries("$.deleted", 1)), lambda a: a.isNotNull()))
+    both = F.flatten(F.filter(F.array(entries("updated", 0), entries("deleted", 1)), lambda a: a.isNotNull()))
+    whole = (F.size("_v") == 2) & (F.get("_v", F.lit(1))["mark"] == mark)
     exploded = (
-        responses.withColumn("_v", J.parse(F.col("body")))
-        .where(J.json_kind(F.col("body"), F.col("_v")) == "object")
-        .select("poll_id", "polled_at", F.explode(both).alias("e"))
+        responses.withColumn("_v", lists)
+        .select("poll_id", "polled_at", F.explode(F.when(whole, both)).alias("e"))
         .select("poll_id", "polled_at", "e.phase", "e.pos", "e.elem")
     )
     upd_id = J.string_member(F.col("elem"), "id")

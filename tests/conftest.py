@@ -12,6 +12,7 @@ def data_dir(scale: str) -> str:
 def spark(tmp_path_factory):
     s = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
