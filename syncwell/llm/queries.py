@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwell.llm import (byte_bpe, decontamination, factorization, line_dedup, near_dedup, passage_dedup,
+from syncwell.llm import (byte_bpe, decontamination, factorization, filter_audit, line_dedup, near_dedup, passage_dedup,
                           quality_rules, token_rollup, toxicity)
 from syncwell.llm.storage import shared_folder
 
@@ -75,3 +75,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 400 bytes found elsewhere, and a digest of the rest."""
     rest = passage_dedup.remove_repeated(_table(spark, folder, "documents"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audit_text_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove at every step of every order, per source."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
