@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwell.llm import (byte_bpe, decontamination, factorization, filter_audit, line_dedup, near_dedup, passage_dedup,
-                          quality_rules, token_rollup, toxicity)
+from syncwell.llm import (byte_bpe, decontamination, factorization, filter_audit, lexical_search, line_dedup,
+                          near_dedup, passage_dedup, quality_rules, token_rollup, toxicity)
 from syncwell.llm.storage import shared_folder
 
 
@@ -80,3 +80,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def audit_text_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove at every step of every order, per source."""
     return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def rank_documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.find_best(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
