@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwell.llm import (byte_bpe, decontamination, factorization, filter_audit, lexical_search, line_dedup,
-                          near_dedup, passage_dedup, quality_rules, token_rollup, toxicity)
+from syncwell.llm import (byte_bpe, decontamination, factorization, filter_audit, jaccard_join, lexical_search,
+                          line_dedup, near_dedup, passage_dedup, quality_rules, token_rollup, toxicity)
 from syncwell.llm.storage import shared_folder
 
 
@@ -85,3 +85,8 @@ def audit_text_filters(spark: SparkSession, folder: str) -> DataFrame:
 def rank_documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return lexical_search.find_best(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def join_almost_equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of documents with almost equal three-word n-grams that each document belongs to."""
+    return jaccard_join.join_similar(_table(spark, folder, "documents"))
