@@ -2,9 +2,11 @@
 
 Two sets of n-grams with a high Jaccard similarity have similar sizes and few elements in only one of
 them.  So sets are taken in bands of size, and each band has a largest number k of differing elements.
-The hashes of all n-grams are cut into k // 2 + 1 parts, of which one must hold at most one difference,
-and every part into three pieces, of which two must then be equal.  A signature is the hash of two of the
-three pieces.  Similar sets therefore always share a signature: no link depends on chance.
+The hashes of all n-grams are cut into parts, so many that at least three hold no more than d differences,
+and every part into three pieces, of which 3 - d must then be equal.  A signature is the hash of such a
+choice of pieces: two of three for small sets and one of three for large ones, which have more parts.
+Every set leaves out its emptiest part, as nearly empty pieces are equal in many sets; two sets then still
+have one of the three parts in common.  Similar sets always share a signature: no link depends on chance.
 
 1. Equal sets are one node from here on.  Every signature links its nodes to the smallest of them, its
    hub, which gives a number of candidates that grows with the nodes and not with their pairs.
@@ -16,7 +18,7 @@ three pieces.  Similar sets therefore always share a signature: no link depends
 
 from __future__ import annotations
 
-from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +34,16 @@ MIN_PERCENT = 90
 # What a block may weigh: its n-grams, and 500 more for every document.
 BLOCK_WEIGHT = 1_000_000
 DOCUMENT_WEIGHT = 500
+PIECES = 3
+# Sets up to this size take signatures of two pieces.
+SMALL_SET = 200
 # Counters per set that bound the size of an intersection.
 COUNTERS = 64
 
 
-@lru_cache(maxsize=1 << 16)
-def size_bands(n: int, min_percent: int) -> tuple[tuple[int, int], ...]:
+def size_bands(n: int, min_percent: int) -> list[tuple[int, int]]:
     """Band of a set with ``n`` elements, and the next one if it can hold similar sets, each with its
-    highest size and number of parts.  A band where only equal sets are similar is left out."""
+    highest size and number of differences.  A band where only equal sets are similar is left out."""
     low = 1
     while True:
         high = max(low, low * 10_000 // min_percent**2)
@@ -50,19 +54,23 @@ def size_bands(n: int, min_percent: int) -> tuple[tuple[int, int], ...]:
     if 100 * n >= min_percent * (high + 1):
         bands.append(max(high + 1, (high + 1) * 10_000 // min_percent**2))
     differences = [(b, 2 * b * (100 - min_percent) // (100 + min_percent)) for b in bands]
-    return tuple((b, k // 2 + 1) for b, k in differences if k)
+    return [(b, k) for b, k in differences if k]
 
 
 def signatures(hashes: np.ndarray, min_percent: int = MIN_PERCENT) -> np.ndarray:
     """Signatures of a non-empty sorted set of 64-bit hashes; similar but different sets share one."""
     sums = np.append(np.uint64(0), np.cumsum(mix(hashes), dtype=np.uint64))
     out = [np.zeros(0, dtype=np.uint64)]
-    for band, parts in size_bands(len(hashes), min_percent):
-        piece = ((hashes >> np.uint64(32)) * np.uint64(3 * parts)) >> np.uint64(32)
-        at = np.searchsorted(piece, np.arange(3 * parts + 1, dtype=np.uint64))
-        own = np.diff(sums[at]).reshape(parts, 3)
-        place = mix(np.arange(3 * parts, dtype=np.uint64) + np.uint64(band << 32))
-        out.append(mix((own.sum(axis=1, keepdims=True) - own).ravel() + place))
+    for band, differences in size_bands(len(hashes), min_percent):
+        allowed = 1 if band <= SMALL_SET else 2
+        parts = differences // (allowed + 1) + 3
+        piece = ((hashes >> np.uint64(32)) * np.uint64(PIECES * parts)) >> np.uint64(32)
+        at = np.searchsorted(piece, np.arange(PIECES * parts + 1, dtype=np.uint64))
+        chosen = np.array(list(combinations(range(PIECES), PIECES - allowed)))
+        filled = np.diff(at).reshape(parts, PIECES)[:, chosen].sum(axis=2).min(axis=1)
+        values = np.diff(sums[at]).reshape(parts, PIECES)[:, chosen].sum(axis=2)
+        place = mix(np.arange(values.size, dtype=np.uint64) + np.uint64(band << 32)).reshape(values.shape)
+        out.append(np.delete(mix(values + place), filled.argmin(), axis=0).ravel())
     return np.concatenate(out)
 
 
@@ -201,10 +209,11 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", shing
     rows = sketches.select("node", F.explode("signatures").alias("signature"))
     shared = written(rows.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
                      .where("hub <> last").select("signature", "hub"), "shared-signatures")
-    candidates = written(rows.join(shared, "signature").where("node <> hub").select("hub", "node").distinct(), "candidates")
+    # Both of these tables grow with the corpus, so the joins are shuffled ones at every size.
+    candidates = written(rows.join(shared.hint("merge"), "signature").where("node <> hub").select("hub", "node").distinct(), "candidates")
     involved = candidates.select("node").union(candidates.select("hub")).distinct()
     involved = written(involved.join(nodes, "node").select("node", "key", "weight"), "involved-nodes")
-    texts = written(involved.select("node", "key").join(texts, "key").select("node", "text"), "involved-texts")
+    texts = written(involved.select("node", "key").hint("merge").join(texts, "key").select("node", "text"), "involved-texts")
 
     links = _confirmed(_stars(candidates, involved.select("node", "weight")), texts, shingle_words, min_percent)
     linked = written(components(links), "first-components")
