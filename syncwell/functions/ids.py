@@ -19,17 +19,15 @@ def record_number(record_id: Column) -> Column:
 
 
 def sequence_numbers(df: DataFrame, order_cols: list[str], name: str = "seq_no",
-                     buckets: int | None = None) -> DataFrame:
+                     buckets: int = 4096) -> DataFrame:
     """Adds ``name``: a dense 1-based number per row, deterministic for a given input and order.
 
     The rows are spread over ``buckets`` hash buckets of the ordering columns and ranked inside
     each bucket; the per-bucket counts (at most ``buckets`` rows) are turned into offsets and
     broadcast back.  No task ever sorts the whole input, and a retried job gives every row the
-    same number, unlike ``monotonically_increasing_id`` or ``uuid``.  By default there are as many
-    buckets as shuffle partitions (at least 64), so bucket sorts shrink as the cluster grows.
+    same number, unlike ``monotonically_increasing_id`` or ``uuid``.  The numbers depend on the rows
+    and on ``buckets`` alone, so a retry on a cluster of another size gives them too.
     """
-    if buckets is None:
-        buckets = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     b = F.pmod(F.xxhash64(*order_cols), F.lit(buckets)).alias("_bucket")
     ranked = df.withColumn("_bucket", b).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))

@@ -62,8 +62,8 @@ def first_rows(keyed: DataFrame) -> DataFrame:
 
 
 def key_summary(events: DataFrame) -> DataFrame:
-    """Per (module, source id): ``deletes`` and the last event (``last_is_update``,
-    ``last_value``, ``last_ord``), in one aggregation pass.
+    """Per (module, source id): ``deletes``, the order of the last of them (``last_delete``) and the
+    last event (``last_is_update``, ``last_value``, ``last_ord``), in one aggregation pass.
 
     ``events`` has ``module, source_id, is_delete, value, ord``; ``ord`` is a sortable struct that
     identifies the event, so exact copies of a message share it.  Copies cannot change ``max_by``,
@@ -73,9 +73,12 @@ def key_summary(events: DataFrame) -> DataFrame:
     """
     last = F.max_by(F.struct((~F.col("is_delete")).alias("is_update"), F.col("value"), F.col("ord")), F.col("ord"))
     deletes = F.count_distinct(F.when(F.col("is_delete"), F.col("ord")))
-    return events.groupBy(*KEY).agg(last.alias("last"), deletes.alias("deletes")).select(
+    last_delete = F.max(F.when(F.col("is_delete"), F.col("ord")))
+    return events.groupBy(*KEY).agg(
+        last.alias("last"), deletes.alias("deletes"), last_delete.alias("last_delete")).select(
         *KEY,
         F.col("deletes").cast("long").alias("deletes"),
+        "last_delete",
         F.col("last.is_update").alias("last_is_update"),
         F.col("last.value").alias("last_value"),
         F.col("last.ord").alias("last_ord"),
@@ -88,35 +91,50 @@ def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
     both = earlier.unionByName(later)
     return both.groupBy(*KEY).agg(
         F.sum("deletes").alias("deletes"),
+        F.max("last_delete").alias("last_delete"),
         F.max_by(F.struct("last_is_update", "last_value", "last_ord"), "last_ord").alias("l"),
-    ).select(*KEY, "deletes", "l.last_is_update", "l.last_value", "l.last_ord")
+    ).select(*KEY, "deletes", "last_delete", "l.last_is_update", "l.last_value", "l.last_ord")
+
+
+def keep_numbers(summary: DataFrame, earlier: DataFrame, above: int) -> DataFrame:
+    """``summary`` with ``new_no``, the number of the row that a key gets if it needs a new one, and
+    ``born``, the last event when that number was given.
+
+    ``earlier`` holds both for keys seen before.  A number stays with its key until an event deletes
+    the row after ``born``; the key's next row then gets another one.  New numbers start above
+    ``above`` and are at most as many as ``summary`` has rows."""
+    known = earlier.select(*KEY, F.col("new_no").alias("_no"), F.col("born").alias("_born"))
+    stays = F.col("_no").isNotNull() & F.coalesce(F.col("last_delete") <= F.col("_born"), F.lit(True))
+    numbered = sequence_numbers(summary, KEY, name="_seq").join(known, KEY, "left")
+    return numbered.select(
+        *summary.columns,
+        F.when(stays, F.col("_no")).otherwise(F.lit(above).cast("long") + F.col("_seq")).alias("new_no"),
+        F.when(stays, F.col("_born")).otherwise(F.col("last_ord")).alias("born"))
 
 
 def replay(replica: DataFrame, summary: DataFrame, mappings: DataFrame, catalog: DataFrame,
-           owner: str, number_base: int | None = None) -> DataFrame:
+           owner: str) -> DataFrame:
     """The replica after replaying per-key event summaries (see module docstring).
 
     Ranks come from ``bucketed_rank`` (record-number buckets stitched by per-key offsets), so a
     source id held by very many rows is ranked by many tasks.  Every key whose last event is an
     update gets a candidate record number in advance, numbered on the (small) summary, so kept,
     overlaid and inserted rows all come out of one pass over the replica-summary join; numbers of
-    keys that need no insert stay unused.  New record numbers start above ``number_base`` (by
-    default the largest record number of ``replica``).
+    keys that need no insert stay unused.  New record numbers start above the largest one of
+    ``replica``, unless ``summary`` brings its own numbers along (``new_no``, see ``keep_numbers``).
     """
     keyed = keyed_replica(replica, mappings)
     loose = keyed.where(F.col("source_id").isNull()).select(*REPLICA_COLUMNS)
 
     ranked = bucketed_rank(keyed.where(F.col("source_id").isNotNull()), KEY, "record_no",
                            F.floor(F.col("record_no") / F.lit(RECORD_BUCKET)))
-    if number_base is None:
+    if "new_no" not in summary.columns:
         base = replica.select(F.coalesce(F.max("record_no"), F.lit(0)).alias("m")).scalar()
-    else:
-        base = F.lit(number_base).cast("bigint")
-    candidates = sequence_numbers(summary.where("last_is_update").select(*KEY), KEY, name="_cand")
+        candidates = sequence_numbers(summary.where("last_is_update").select(*KEY), KEY, name="_cand")
+        summary = summary.join(candidates, KEY, "left").withColumn("new_no", base + F.col("_cand"))
     prefixes = catalog.select("module", "id_prefix")
     ev = (
         with_mapped_fields(summary.join(mapping_table(mappings), "module", "inner"), "last_value", owner)
-        .join(candidates, KEY, "left")
         .join(prefixes, "module", "left")
     )
     j = ranked.drop("copy_fields", "match_field").join(ev, KEY, "full_outer")
@@ -129,7 +147,7 @@ def replay(replica: DataFrame, summary: DataFrame, mappings: DataFrame, catalog:
     removed = has_row & (rank <= d)
     insert_here = upd & (~has_row | ((rank == F.col("n")) & (d >= F.col("n"))))
     mapped = F.col("mapped")
-    new_no = base + F.col("_cand")
+    new_no = F.col("new_no")
     new_id = F.concat(F.coalesce("id_prefix", "module"), F.lit("x"), new_no.cast("string"))
 
     out = j.where((has_row & ~removed) | insert_here).select(

@@ -172,17 +172,37 @@ def live_records(crm: DataFrame) -> DataFrame:
     return crm.where(~F.col("deleted")).select("module", "id", "createdtime", "fields")
 
 
-def fresh_record_ids(commands: DataFrame, crm: DataFrame, catalog: DataFrame, module_col: str) -> DataFrame:
-    """Numbers commands by message position (deterministic, so a retried batch gets the same ids)
-    and adds ``id`` = ``<module prefix>x<number>`` above every number in use."""
-    base = crm.select(F.greatest(F.max("record_no"), F.max(record_number(F.col("id")))).alias("m")).scalar()
+def number_base(crm: DataFrame) -> DataFrame:
+    """One row ``base``: the number above which ``position_number`` counts.  A million numbers above
+    the largest one in use stay free for ids that the CRM itself hands out meanwhile."""
+    used = F.greatest(F.max("record_no"), F.max(record_number(F.col("id"))))
+    return crm.select((F.coalesce(used, F.lit(0)) + 1_000_000).alias("base"))
+
+
+def position_number(topics: dict[str, str] | None = None) -> Column:
+    """A number from 1 that only one create request has, whatever batch it comes in.  It follows from
+    the message's position in one of the two create topics, for up to 4,096 partitions each."""
+    signed = {**DEFAULT_TOPICS, **(topics or {})}["signed"]
+    return (F.col("offset") * 4096 + F.col("partition")) * 2 + (F.col("topic") == signed).cast("int") + 1
+
+
+def fresh_record_ids(commands: DataFrame, crm: DataFrame, catalog: DataFrame, module_col: str,
+                     numbers: Column | None = None) -> DataFrame:
+    """Adds ``new_id`` = ``<module prefix>x<number>`` to every command.
+
+    By default commands are numbered by message position above every number in use (deterministic,
+    so a retried batch gets the same ids); ``numbers`` gives other numbers."""
+    if numbers is None:
+        base = crm.select(F.greatest(F.max("record_no"), F.max(record_number(F.col("id")))).alias("m")).scalar()
+        numbered = sequence_numbers(commands, POSITION, name="_seq").withColumn(
+            "_no", F.coalesce(base, F.lit(0)) + F.col("_seq")).drop("_seq")
+    else:
+        numbered = commands.withColumn("_no", numbers)
     prefixes = catalog.select(F.col("module").alias(module_col), "id_prefix")
-    numbered = sequence_numbers(commands, POSITION, name="_seq")
     return (
         numbered.join(prefixes, module_col, "left")
-        .withColumn("new_id", F.concat(F.coalesce("id_prefix", F.lit("0")), F.lit("x"),
-                                       (F.coalesce(base, F.lit(0)) + F.col("_seq")).cast("string")))
-        .drop("_seq", "id_prefix")
+        .withColumn("new_id", F.concat(F.coalesce("id_prefix", F.lit("0")), F.lit("x"), F.col("_no").cast("string")))
+        .drop("_no", "id_prefix")
     )
 
 
@@ -228,6 +248,48 @@ def final_patches(commands: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("field", F.col("s.v")))).alias("patch"))
 
 
+def field_registers(commands: DataFrame) -> DataFrame:
+    """One register per record and field that accepted revises (``patch`` maps, ``ord``) sent: ``id,
+    field, value`` (JSON text) and the ``ord`` of the last message that sent it."""
+    sends = commands.where("accepted").select(
+        F.col("target_id").alias("id"), "ord", F.explode(F.map_entries("patch")).alias("e")
+    ).where(F.col("e.key") != "id")
+    return merge_registers(sends.select("id", F.col("e.key").alias("field"), F.to_json("e.value").alias("value"), "ord"))
+
+
+def merge_registers(registers: DataFrame, *more: Column) -> DataFrame:
+    """Registers of any number of batches as one per record and field: the last message wins,
+    whenever it arrived.  Merging is associative, so parts can be merged in advance."""
+    return registers.groupBy("id", "field").agg(F.max_by("value", "ord").alias("value"), F.max("ord").alias("ord"), *more)
+
+
+def with_registers(crm: DataFrame, registers: DataFrame) -> DataFrame:
+    """The whole CRM table after the revises behind ``registers``: their fields, the owner they name
+    and the time of the last message.  Records without a register are not parsed."""
+    entry = F.struct("field", F.try_parse_json("value").alias("v"))
+    patches = merge_registers(registers).groupBy("id").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("_patch"), F.max("ord.timestamp").alias("_at"))
+    joined = crm.join(patches, "id", "left").withColumn(
+        "_old", F.when(F.col("_at").isNotNull(), J.as_object(J.parse(F.col("fields")))))
+    owner = J.variant_text(F.try_element_at(F.col("_patch"), F.lit("assigned_user_id")))
+    values = {"fields": J.to_json_keep_nulls(maps.overlay(F.col("_old"), F.col("_patch"))), "modifiedtime": F.col("_at"),
+              "assigned_user_id": F.when(F.map_contains_key("_patch", F.lit("assigned_user_id")), owner)
+              .otherwise(F.col("assigned_user_id"))}
+    return joined.select(*[
+        F.when(F.col("_at").isNotNull(), values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
+        for c in crm.columns])
+
+
+def without_superseded(commands: DataFrame, registers: DataFrame) -> DataFrame:
+    """Revise commands whose ``patch`` lacks the fields that a later message has set already."""
+    known = registers.join(commands.select(F.col("target_id").alias("id")).distinct(), "id", "left_semi")
+    newest = merge_registers(known).groupBy(F.col("id").alias("target_id")).agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "ord"))).alias("_set"))
+    later = lambda field: F.coalesce(F.try_element_at(F.col("_set"), field) > F.col("ord"), F.lit(False))
+    return commands.join(newest, "target_id", "left").withColumn(
+        "patch", F.map_filter("patch", lambda k, v: ~later(k))).drop("_set")
+
+
 def revise_records(crm: DataFrame, commands: DataFrame) -> DataFrame:
     """CRM records after the accepted revise commands: sent fields change (JSON null clears),
     fields never sent stay."""
@@ -285,24 +347,30 @@ def states_after_each(base: DataFrame, commands: DataFrame) -> DataFrame:
 
 def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: DataFrame,
                 notify_topic: str = NOTIFY_TOPIC, error_topic: str = ERROR_TOPIC,
-                feed_topic: str = FEED_TOPIC) -> dict[str, DataFrame]:
+                feed_topic: str = FEED_TOPIC, numbers: Column | None = None,
+                registers: DataFrame | None = None) -> dict[str, DataFrame]:
     """Serves one batch of routed requests (one row per position) against the CRM table.
 
     Returns ``replies``, ``errors``, ``feed`` (message rows for the three output topics), ``created``
     (new CRM rows), ``records`` (the live CRM after creates and revises: ``module, id,
-    createdtime, fields, revised``) and ``revised`` (``id, fields`` of the records revises changed).  Record fields stay JSON text and are parsed only for the records a
+    createdtime, fields, revised``), ``revised`` (``id, fields`` of the records revises changed) and
+    ``revises`` (the commands).  Record fields stay JSON text and are parsed only for the records a
     revise touches and the modules a lookup searches.
+
+    ``numbers`` gives created records other numbers (see ``fresh_record_ids``).  ``registers`` holds what
+    earlier batches set: a revise older than that leaves those fields alone.
     """
     prepared = prepare_writes(routed, rules)
     creates = prepared.where(F.col("action") == "create")
-    created = materialize(fresh_record_ids(creates, crm, catalog, "element_type").withColumn(
+    created = materialize(fresh_record_ids(creates, crm, catalog, "element_type", numbers).withColumn(
         "fmap", maps.set_entry(F.col("element_map"), F.lit("id"), F.col("new_id").cast("variant"))))
     live = live_records(crm)
     created_recs = created.select(F.col("element_type").alias("module"), F.col("new_id").alias("id"),
                                   F.lit(None).cast("timestamp").alias("createdtime"),
                                   J.to_json_keep_nulls(F.col("fmap")).alias("fields"))
     base = live.unionByName(created_recs)
-    revs = materialize(revise_commands(prepared, base.select("id"), payload="element_map"))
+    revs = revise_commands(prepared, base.select("id"), payload="element_map")
+    revs = materialize(revs if registers is None else without_superseded(revs, registers))
 
     def out(df: DataFrame, topic: str, value: Column, kind: str | None = None, key: Column | None = None) -> DataFrame:
         cols = [F.lit(topic).alias("topic"), F.col("topic").alias("request_topic"), "partition", "offset"]
@@ -339,7 +407,7 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
 
     feed = out(created.where("ticket_feed"), feed_topic, J.to_json_keep_nulls(F.col("fmap")),
                key=J.variant_text(F.try_variant_get(J.parse(F.col("value")), "$.barcode", "variant")))
-    return {"replies": replies, "errors": errors, "feed": feed, "created": created, "records": records,
+    return {"replies": replies, "errors": errors, "feed": feed, "created": created, "records": records, "revises": revs,
             "revised": records.where("revised").select("id", "fields").join(revision_times(revs), "id")}
 
 
@@ -368,3 +436,19 @@ def created_rows(created: DataFrame) -> DataFrame:
         F.col("timestamp").alias("createdtime"), F.col("timestamp").alias("modifiedtime"), F.lit(False).alias("deleted"),
         J.variant_text(F.try_element_at(F.col("fmap"), F.lit("assigned_user_id"))).alias("assigned_user_id"),
         J.to_json_keep_nulls(F.col("fmap")).alias("fields"))
+
+
+def apply_writes(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The whole CRM table after all create requests and then all revise requests of ``routed`` (one row
+    per position), without any replies.  Created ids are numbered as a stream numbers them, and above
+    every id that a revise names."""
+    prepared = materialize(prepare_writes(routed, rules))
+    named = record_number(J.variant_text(F.try_element_at(F.col("element_map"), F.lit("id"))))
+    highest = prepared.where(F.col("action") == "revise").select(F.max(F.when(named < 1 << 60, named)).alias("n"))
+    numbers = F.greatest(number_base(crm).scalar(), highest.scalar()) + position_number()
+    creates = fresh_record_ids(prepared.where(F.col("action") == "create"), crm, catalog, "element_type", numbers)
+    created = materialize(created_rows(creates.withColumn(
+        "fmap", maps.set_entry(F.col("element_map"), F.lit("id"), F.col("new_id").cast("variant")))))
+    records = crm.unionByName(created.select(*crm.columns))
+    revises = revise_commands(prepared, records.where(~F.col("deleted")).select("id"), payload="element_map")
+    return with_registers(records, field_registers(revises))

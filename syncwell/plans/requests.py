@@ -111,6 +111,13 @@ def serve_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def apply_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The CRM table, ready for the next capture, after all create and revise requests."""
+    t = Tables(spark, folder)
+    return Q.apply_writes(_routed(t), t.crm_records, t.routing_rules, t.module_catalog).select(
+        "id", "module", "record_no", "createdtime", "modifiedtime", "deleted", "assigned_user_id", "fields")
+
+
 def caller_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     r = Q.route_requests(t.request_messages).select(*POSITION, "action", "userID") \

@@ -56,13 +56,21 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 _current: dict[tuple[str, int], str] = {}
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file that must not exist yet."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
 def _markers(spark: SparkSession, state: str) -> list[tuple[int, str]]:
-    fs, p = _fs(spark, f"{state}/_commits")
-    if not fs.exists(p):
-        return []
     out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
+    for name in list_names(spark, f"{state}/_commits"):
         batch, _, token = name.partition("-")
         if batch.isdigit() and token:
             out.append((int(batch), token))
@@ -72,9 +80,7 @@ def _markers(spark: SparkSession, state: str) -> list[tuple[int, str]]:
 def mark_committed(spark: SparkSession, state: str, batch_id: int) -> None:
     """Records that the current attempt of ``batch_id`` wrote all its outputs (a new marker file
     per attempt; nothing is replaced)."""
-    token = _current[(state, batch_id)]
-    fs, p = _fs(spark, f"{state}/_commits/{batch_id}-{token}")
-    fs.create(p, False).close()
+    create_marker(spark, f"{state}/_commits/{batch_id}-{_current[(state, batch_id)]}")
 
 
 def committed_batches(spark: SparkSession, state: str) -> list[int]:
@@ -113,8 +119,13 @@ def read_snapshot(spark: SparkSession, state: str, name: str, batch_id: int) ->
 
 def read_all_batches(spark: SparkSession, state: str, name: str, schema: str | None = None) -> DataFrame:
     """Union of the committed batches' outputs ``name`` (with a ``batch`` column)."""
+    return read_batches(spark, state, name, committed_batches(spark, state), schema)
+
+
+def read_batches(spark: SparkSession, state: str, name: str, batches: list[int], schema: str | None = None) -> DataFrame:
+    """Union of the outputs ``name`` of the given committed batches (with a ``batch`` column)."""
     paths = []
-    for b in committed_batches(spark, state):
+    for b in batches:
         path = batch_path(state, name, b, _attempt(spark, state, b))
         if is_directory(spark, path):
             paths.append(path)
@@ -147,12 +158,16 @@ def run_foreach_batch(stream: DataFrame, state: str, handle: Callable[[DataFrame
                       interval: str | None = None) -> None:
     """Runs ``handle(batch_df, batch_id)`` for every micro-batch and marks the batch committed
     after it returns.  With ``interval`` the job keeps running on that trigger; without it, it
-    processes what is available and stops."""
+    processes what is available and stops.
+
+    The batch is written once and read back, so the source and the stream's own state are not
+    computed again for every output that ``handle`` writes."""
     spark = stream.sparkSession
 
     def process(df: DataFrame, batch_id: int) -> None:
         begin_attempt(state, batch_id)
-        handle(df, batch_id)
+        write_batch(df, state, "input", batch_id)
+        handle(read_snapshot(spark, state, "input", batch_id), batch_id)
         mark_committed(spark, state, batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{state}/_checkpoint")
