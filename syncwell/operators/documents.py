@@ -4,28 +4,24 @@ Commands are ``seq, action, index_name, doc_id, doc`` with action exactly 'put'
 document; a null doc_id stores it under a generated id), 'patch' (merge into the stored document:
 objects merge recursively, any other value replaces, absent fields stay) or 'delete'.
 
-Puts and deletes alone reduce to "last command per key" and run as JVM aggregates.  Patches are a
-recursive merge over arbitrary JSON, which no built-in expresses; they are folded in ``seq`` order
-by ``mapInPandas`` over partitions sorted by (index, id, seq).  The fold streams row by row and
-keeps only the current document of the current key in memory, so a hot key costs time in one task
-but never memory proportional to its command count.
+Documents are replaced whole by the last put or delete of their key, and the patches after that merge
+into them by path, all with native aggregations (see ``merging``).
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonval as J
+from ..functions.lineage import materialize
+from .merging import merge_objects
+from .ordered import fill_forward
 
 KEY = ["index_name", "doc_id"]
 ACTIONS = ["put", "patch", "delete"]
-FOLD_SCHEMA = "kind string, index_name string, doc_id string, doc string, seq long, reason string"
+# Commands per bucket when looking up what was there before each patch.
+SEQ_BUCKET = 1 << 16
 
 
 def stored_documents(docs: DataFrame) -> DataFrame:
@@ -78,75 +74,38 @@ def index_delete(docs: DataFrame, commands: DataFrame) -> DataFrame:
     return stored_documents(docs).join(dels, KEY, "left_anti")
 
 
-def merge(stored: dict, patch: dict) -> dict:
-    """Recursive merge: objects on both sides merge, anything else in the patch replaces."""
-    out = dict(stored)
-    for k, v in patch.items():
-        cur = out.get(k)
-        out[k] = merge(cur, v) if isinstance(v, dict) and isinstance(cur, dict) else v
-    return out
-
-
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Applies rows sorted by (index_name, doc_id, seq); stored documents carry seq = -1."""
-    out: list[tuple] = []
-    key = None
-    state = None
-
-    def flush():
-        if key is not None and state is not None:
-            out.append(("doc", key[0], key[1], json.dumps(state, ensure_ascii=False, separators=(",", ":")), None, None))
-
-    for pdf in batches:
-        for idx, did, seq, action, doc in zip(pdf["index_name"], pdf["doc_id"], pdf["seq"],
-                                              pdf["action"], pdf["doc"]):
-            k = (idx, did)
-            if k != key:
-                flush()
-                key, state = k, None
-            if action == "stored":
-                state = json.loads(doc)
-            elif action == "put":
-                state = json.loads(doc)
-            elif action == "delete":
-                state = None
-            elif action == "patch":
-                if state is None:
-                    out.append(("reject", idx, did, None, int(seq), "unknown_id"))
-                else:
-                    state = merge(state, json.loads(doc))
-        if len(out) >= 10_000:
-            yield pd.DataFrame(out, columns=["kind", "index_name", "doc_id", "doc", "seq", "reason"])
-            out = []
-    flush()
-    if out:
-        yield pd.DataFrame(out, columns=["kind", "index_name", "doc_id", "doc", "seq", "reason"])
-
-
-def _ship_by_value() -> None:
-    """Pickle this module's functions by value, so executors run the fold without having the
-    package installed."""
-    import sys
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def fold_commands(docs: DataFrame, commands: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Index after applying valid classified commands in seq order on top of ``docs``.
-
-    Returns rows of kind 'doc' (the resulting documents) and 'reject' (patches of absent
-    documents, with seq and reason).  Hash-partitioned by key, sorted within partitions.
-    """
-    stored = stored_documents(docs).select(
-        *KEY, F.lit(-1).cast("long").alias("seq"), F.lit("stored").alias("action"), "doc")
-    cmds = commands.where(F.col("reason").isNull() & F.col("doc_id").isNotNull()).select(
-        *KEY, F.col("seq").cast("long").alias("seq"), "action", "doc")
-    both = stored.unionByName(cmds)
-    _ship_by_value()
-    both = both.repartition(partitions, *KEY) if partitions else both.repartition(*KEY)
-    return both.sortWithinPartitions(*KEY, "seq").mapInPandas(_fold, FOLD_SCHEMA)
+def _steps(docs: DataFrame, commands: DataFrame) -> DataFrame:
+    """Stored documents (seq -1, action 'stored') and the valid classified commands, one row per seq."""
+    stored = stored_documents(docs).select(*KEY, F.lit(-1).cast("long").alias("seq"), F.lit("stored").alias("action"), "doc")
+    valid = commands.where(F.col("reason").isNull() & F.col("doc_id").isNotNull())
+    return stored.unionByName(valid.select(*KEY, F.col("seq").cast("long").alias("seq"), "action", "doc"))
+
+
+def apply_commands(docs: DataFrame, commands: DataFrame) -> DataFrame:
+    """The index (``index_name, doc_id, doc``) after the valid classified commands in seq order.
+
+    The last put or delete of a key, or else its stored document, decides what is there.  Patches after
+    it merge into that document (``merge_objects``); documents without such patches are not parsed."""
+    steps = _steps(docs, commands)
+    whole = steps.where("action <> 'patch'")
+    state = whole.groupBy(*KEY).agg(F.max("seq").alias("since"), F.max_by("action", "seq").alias("last"))
+    patches = materialize(
+        steps.where("action = 'patch'").join(state.where("last <> 'delete'"), KEY).where("seq > since").select(*KEY, "seq", "doc"))
+    last = whole.groupBy(*KEY).agg(F.max_by(F.struct("seq", "action", "doc"), "seq").alias("s")).select(*KEY, "s.*")
+    patched = patches.select(*KEY).distinct()
+    merged = merge_objects(last.join(patched, KEY, "left_semi").select(*KEY, "seq", "doc").unionByName(patches), KEY)
+    return last.where("action <> 'delete'").join(patched, KEY, "left_anti").select(*KEY, "doc").unionByName(merged)
+
+
+def unknown_patches(docs: DataFrame, commands: DataFrame) -> DataFrame:
+    """Valid patches whose document was not there at their turn, with seq and reason."""
+    steps = _steps(docs, commands).select(*KEY, "seq", "action")
+    whole = F.when(F.col("action") != "patch", F.col("action"))
+    known = fill_forward(steps, KEY, ["seq"], F.floor(F.col("seq") / F.lit(SEQ_BUCKET)), whole, "state")
+    return known.where("action = 'patch' and coalesce(state, 'delete') = 'delete'").select(
+        "seq", *KEY, F.lit("unknown_id").alias("reason"))
 
 
 def rejected(commands: DataFrame) -> DataFrame:
-    """Commands rejected before the fold, with seq and reason."""
+    """Commands that can never apply, with seq and reason."""
     return commands.where(F.col("reason").isNotNull()).select("seq", "index_name", "doc_id", "reason")

@@ -24,12 +24,9 @@ def index_delete(spark: SparkSession, folder: str) -> DataFrame:
 def index_patch(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     cmds = D.classify_commands(t.index_commands).where(F.col("action") == "patch")
-    folded = D.fold_commands(t.index_documents, cmds)
-    return folded.where(F.col("kind") == "doc").select(*OUT)
+    return D.apply_commands(t.index_documents, cmds).select(*OUT)
 
 
 def index_apply_commands(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    cmds = D.classify_commands(t.index_commands)
-    folded = D.fold_commands(t.index_documents, cmds)
-    return folded.where(F.col("kind") == "doc").select(*OUT)
+    return D.apply_commands(t.index_documents, D.classify_commands(t.index_commands)).select(*OUT)

@@ -175,11 +175,9 @@ def index(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """Writes the index after all commands, the rejected commands and the generated ids."""
     t = Tables(spark, folder)
     cmds = D.classify_commands(t.index_commands)
-    folded = _write(D.fold_commands(t.index_documents, cmds), f"{out}/_folded")
-    f = spark.read.parquet(folded)
     return {
-        "index": _write(f.where(F.col("kind") == "doc").select(*D.KEY, "doc"), f"{out}/index_documents"),
-        "quarantine": _write(D.rejected(cmds).unionByName(
-            f.where(F.col("kind") == "reject").select("seq", "index_name", "doc_id", "reason")), f"{out}/index_quarantine"),
+        "index": _write(D.apply_commands(t.index_documents, cmds), f"{out}/index_documents"),
+        "quarantine": _write(D.rejected(cmds).unionByName(D.unknown_patches(t.index_documents, cmds)),
+                             f"{out}/index_quarantine"),
         "generated_ids": _write(D.generated_ids(t.index_commands), f"{out}/generated_ids"),
     }

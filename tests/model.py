@@ -93,3 +93,12 @@ def replay(replica_rows, events, mappings, owner):
         else:
             rows.append({"module": e["module"], "id": None, "record_no": None, "fields": m})
     return rows
+
+
+def merge(stored: dict, patch: dict) -> dict:
+    """Recursive merge: objects on both sides merge, anything else in the patch replaces."""
+    out = dict(stored)
+    for k, v in patch.items():
+        cur = out.get(k)
+        out[k] = merge(cur, v) if isinstance(v, dict) and isinstance(cur, dict) else v
+    return out

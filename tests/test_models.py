@@ -5,7 +5,6 @@ import json
 import duckdb
 import pytest
 
-from syncwell.operators.documents import merge
 from syncwell.plans import changes, documents, requests
 
 from . import model
@@ -38,7 +37,7 @@ def test_index_apply_commands_matches_loop(spark, scale):
             else:
                 docs[k] = doc
         elif c.action == "patch" and doc is not None and c.doc_id is not None and k in docs:
-            docs[k] = merge(docs[k], doc)
+            docs[k] = model.merge(docs[k], doc)
         elif c.action == "delete" and c.doc_id is not None:
             docs.pop(k, None)
     got = documents.index_apply_commands(spark, folder).collect()

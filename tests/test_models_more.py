@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 
 from syncwell.operators import services
-from syncwell.operators.documents import merge
 from syncwell.plans import changes, documents, messages, monitoring, requests
 
 from . import model
@@ -163,7 +162,7 @@ def test_index_put_and_patch_match_loops(spark):
             else:
                 puts[k] = doc
         if c.action == "patch" and doc is not None and c.doc_id is not None and k in patched:
-            patched[k] = merge(patched[k], doc)
+            patched[k] = model.merge(patched[k], doc)
     got_put = documents.index_put(spark, folder).collect()
     assert {(r.index_name, r.doc_id): json.loads(r.doc) for r in got_put if not r.doc_id.startswith("gen-")} == puts
     assert sum(r.doc_id.startswith("gen-") for r in got_put) == generated
