@@ -126,12 +126,13 @@ def _pick(length: int):
 
 
 def _counted(windows: DataFrame) -> DataFrame:
-    """Runs (anchor, content, first, last) of neighbouring ``windows`` whose hash occurs more than once."""
-    several = written(windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window"),
-                      "frequent-windows")
+    """Runs (anchor, content, first, last) of neighbouring ``windows`` whose hash occurs more than once
+    with their anchor.  Equal windows have equal anchors, so different ones need two equal hashes to be mixed up."""
+    several = written(windows.groupBy("anchor", "window").agg(F.sum("copies").alias("n")).where("n > 1")
+                      .select("anchor", "window"), "frequent-windows")
     # One segment's windows, in order: within a run, the position grows as fast as the row number.
     place = F.row_number().over(Window.partitionBy("anchor", "content").orderBy("at"))
-    return (windows.join(several, "window", "left_semi").select("anchor", "content", "at", (F.col("at") - place).alias("run"))
+    return (windows.join(several, ["anchor", "window"], "left_semi").select("anchor", "content", "at", (F.col("at") - place).alias("run"))
             .groupBy("anchor", "content", "run").agg(F.min("at").alias("first"), (F.max("at") + 1).alias("last"))
             .select("anchor", "content", "first", "last"))
 
@@ -210,12 +211,14 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     A byte is removed if a string of ``length`` bytes that covers it also starts anywhere else in the
     corpus, the same document included.  Null texts are empty, and texts under ``length`` bytes stay
-    whole.  The integer key must be unique; other columns are ignored."""
+    whole.  The integer key must be unique; other columns are ignored.  A row without a key keeps its text,
+    and other documents still lose what they copy from each other."""
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     cut = written(texts.mapInArrow(_cut(length), "key long, start long, windows long, anchor long, content long, twice long"),
                   "segments")
     contents = cut.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.max("twice").alias("twice"), F.min(F.struct("key", "start", "windows")).alias("at"))
+        F.count("*").alias("copies"), F.max("twice").alias("twice"),
+        F.min(F.when(F.col("key").isNotNull(), F.struct("key", "start", "windows"))).alias("at"))
     contents = written(contents, "segment-contents")
     shared = written(
         contents.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("twice")).alias("n"), F.count("*").alias("contents"))

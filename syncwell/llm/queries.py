@@ -72,9 +72,9 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document repeats 400 bytes found elsewhere, and a digest of the rest."""
+    """How much of every document repeats 400 bytes found elsewhere, a digest of the rest, and the rest."""
     rest = passage_dedup.remove_repeated(_table(spark, folder, "documents"))
-    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "kept")
 
 
 def audit_text_filters(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,6 +142,14 @@ def test_repeated_passages_match_brute_force(docs, monkeypatch, sorted_segments)
         assert bytes(got[k].kept) == bytes(x for x, g in zip(b, gone) if not g)
 
 
+@pytest.mark.parametrize("sorted_segments", [1000, 0])
+def test_passages_of_a_row_without_key_are_still_found_elsewhere(spark, monkeypatch, sorted_segments):
+    monkeypatch.setattr(passage_dedup, "SORTED_SEGMENTS", sorted_segments)
+    rows = spark.createDataFrame([(None, BASE), (1, BASE), (2, BASE), (3, prose(77, 300))], "doc_id long, text string")
+    removed = {r.doc_id: r.n_removed for r in passage_dedup.remove_repeated(rows).collect()}
+    assert removed == {None: 0, 1: len(BASE), 2: len(BASE), 3: 0}
+
+
 def test_tokens_round_trip_and_equal_tiktoken(docs):
     import tiktoken
 
