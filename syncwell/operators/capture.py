@@ -152,6 +152,27 @@ def describe_modules(records: DataFrame) -> DataFrame:
     )
 
 
+def profile_fields(records: DataFrame) -> DataFrame:
+    """Per module and field name of the live records: ``records`` of the module, how many have the field
+    ``filled`` (neither absent, null nor an empty text), the JSON ``types`` of the filled values, and
+    ``distinct_values`` among them.  A field fit for matching has as many distinct values as filled ones.
+
+    Every record is parsed once.  Equal values shrink to one row per value before they are counted, so a
+    value that very many records share does not gather in one task."""
+    live = records.where(~F.col("deleted")).select("module", J.as_object(J.parse(F.col("fields"))).alias("fmap"))
+    totals = live.groupBy("module").agg(F.count("*").alias("records"))
+    # A null value stands for the module's field names that are never filled.
+    entries = live.select("module", F.explode(F.map_entries("fmap")).alias("e")).select(
+        "module", F.col("e.key").alias("field"), J.member_kind(F.col("e.value")).alias("type"), F.to_json("e.value").alias("value"))
+    filled = F.coalesce((F.col("type") != "null") & (F.col("value") != '""'), F.lit(False))
+    values = entries.groupBy("module", "field", F.when(filled, F.col("type")).alias("type"),
+                             F.when(filled, F.sha2("value", 256)).alias("value")).agg(F.count("*").alias("n"))
+    per_field = values.groupBy("module", "field").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+        F.array_sort(F.collect_set("type")).alias("types"), F.count("value").alias("distinct_values"))
+    return per_field.join(totals, "module").select("module", "field", "records", "filled", "types", "distinct_values")
+
+
 def filter_records(records: DataFrame, module: str, terms: list[tuple[str, str, str]],
                    connective: str = "and", ignore_case: bool = False) -> DataFrame:
     """Whole non-deleted records of ``module`` matching ``terms`` of (field, '=' | 'like', pattern)

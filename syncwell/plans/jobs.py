@@ -16,12 +16,14 @@ from ..functions.times import DEFAULT_START
 from ..operators import capture as C
 from ..operators import documents as D
 from ..operators import requests as Q
+from ..operators import services as S
 from ..sources import inbox as I
 from ..sources import sinks as K
 from ..sources import topics as T
 from ..sources.tables import POSITION, Tables
 from ..streaming import runner as RN
 from . import changes as PC
+from . import messages as PM
 from . import requests as PR
 
 CURSOR_SCHEMA = "lastTimeStampToSync string"
@@ -166,6 +168,37 @@ def update(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
             "quarantine": _write(PR.revise_rejects(spark, folder), f"{out}/update_quarantine")}
 
 
+def answered(spark: SparkSession, ledger: str) -> DataFrame | None:
+    """The replies in ``ledger``, one per answered command; None if there are none yet."""
+    done = RN.completed_attempts(spark, ledger)
+    return spark.read.parquet(*done) if done else None
+
+
+def invoke(spark: SparkSession, folder: str, ledger: str, handlers: dict[str, S.Handler] | None = None,
+           parts: int = 8) -> DataFrame | None:
+    """Answers the operation commands that ``ledger`` does not hold yet, and returns all replies.
+
+    Commands run in ``parts``.  The replies of a part are committed to the ledger before the next one
+    starts, so a job that failed and is repeated calls no service again for a committed command.  Within
+    the part that failed, calls can repeat; more parts make it smaller."""
+    t = Tables(spark, folder)
+    known = S.record_handlers(t.crm_records, t.module_catalog) | (handlers or {})
+    for part in range(parts):
+        todo, done = t.operation_commands.where(F.pmod(F.xxhash64("command_id"), F.lit(parts)) == part), answered(spark, ledger)
+        if done is not None:
+            todo = todo.join(done.select("command_id"), "command_id", "left_anti")
+        if not todo.isEmpty():
+            _write(S.invoke_operation(todo, known), f"{ledger}/attempt={uuid.uuid4().hex}")
+    return answered(spark, ledger)
+
+
+def purge(spark: SparkSession, folder: str, out: str) -> str:
+    """The topics without the data of deleted records, with their positions and timestamps."""
+    path = f"{out}/purged_topics"
+    PM.purge_deleted_records(spark, folder).write.partitionBy("topic").mode("errorifexists").parquet(path)
+    return path
+
+
 def quarantine(spark: SparkSession, folder: str, out: str) -> str:
     """The change messages that do not decode, with the reason."""
     return _write(PC.change_quarantine(spark, folder), f"{out}/change_quarantine")

@@ -20,6 +20,13 @@ def dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
     return T.dedupe_messages(T.union_topics([t.change_messages, t.request_messages]))
 
 
+def purge_deleted_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Both topics without the messages that carry data of records deleted in the CRM."""
+    t = Tables(spark, folder)
+    messages = T.dedupe_messages(T.union_topics([t.change_messages, t.request_messages]))
+    return T.without_records(messages, t.crm_records.where("deleted").select("id"))
+
+
 def write_topics(spark: SparkSession, folder: str, default_topic: str = "simple_topic",
                  default_key: str = "mykey", default_value: str = "default_value") -> DataFrame:
     t = Tables(spark, folder)

@@ -155,10 +155,15 @@ def service_error_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoke_operation(spark: SparkSession, folder: str, handlers: dict[str, S.Handler] | None = None) -> DataFrame:
-    """Runs the operation commands through ``handlers``, by default ``retrieve`` and ``describe``
-    answered from the CRM record table."""
+    """Runs the operation commands: ``retrieve`` and ``describe`` are answered from the CRM record
+    table, and ``handlers`` adds further operations or replaces these."""
     t = Tables(spark, folder)
-    return S.invoke_operation(t.operation_commands, S.record_handlers(t.crm_records) if handlers is None else handlers)
+    return S.invoke_operation(t.operation_commands, S.record_handlers(t.crm_records, t.module_catalog) | (handlers or {}))
+
+
+def profile_module_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each field of a module is filled, with which JSON types and how many different values."""
+    return C.profile_fields(Tables(spark, folder).crm_records)
 
 
 def sync_poll_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import jsonval as J
 from .tables import MESSAGE_COLUMNS, POSITION
 
 
@@ -42,6 +43,13 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(POSITION)
 
 
+def without_records(messages: DataFrame, ids: DataFrame) -> DataFrame:
+    """Messages whose value is not a JSON object with one of ``ids`` as its id.  Delete messages, which
+    hold nothing but an id, stay."""
+    carried = messages.withColumn("_id", J.string_member(J.parse(F.col("value")), "id"))
+    return carried.join(ids.select(F.col("id").alias("_id")), "_id", "left_anti").select(*messages.columns)
+
+
 def kafka_options(bootstrap_servers: str, topics: str) -> dict[str, str]:
     """Options for ``spark.read/readStream.format("kafka")`` subscribing to a topic list."""
     return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": ",".join(topic_list(topics))}

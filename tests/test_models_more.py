@@ -220,8 +220,8 @@ def test_lag_quantiles_have_small_rank_error(spark):
 def test_invoke_operation_strips_reserved_params_and_answers_unknown_operations(spark):
     # made-up commands for the test
     cmds = spark.createDataFrame(
-        [(1, "echo", '{"a":1,"operation":"drop","sessionName":"x"}'), (2, "nope", "{}")],
-        "command_id long, operation string, params string")
+        [(1, "s", "echo", '{"a":1,"operation":"drop","sessionName":"x"}'), (2, "s", "nope", "{}")],
+        "command_id long, session_name string, operation string, params string")
 
     def echo(df):
         from pyspark.sql import functions as F
@@ -234,8 +234,8 @@ def test_invoke_operation_strips_reserved_params_and_answers_unknown_operations(
 
 def test_external_handler_calls_the_service_in_batches(spark):
     # made-up commands and a made-up service for the test
-    cmds = spark.createDataFrame([(1, "ping", "{}"), (2, "ping", '{"x":1}')],
-                                 "command_id long, operation string, params string")
+    cmds = spark.createDataFrame([(1, "s", "ping", "{}"), (2, "s", "ping", '{"x":1}')],
+                                 "command_id long, session_name string, operation string, params string")
 
     def service(pdf):
         return pdf["params"].map(lambda p: '{"success":true,"result":' + p + "}")

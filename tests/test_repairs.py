@@ -105,14 +105,17 @@ def test_operations_are_answered_from_the_records(spark):
                                  ("12x2", "Contacts", 2, True, {"id": "12x2"})])
     commands = spark.createDataFrame(
         [(1, "retrieve", '{"id":"12x1"}'), (2, "retrieve", '{"id":"12x2"}'), (3, "retrieve", '{"id":'), (4, None, "{}"),
-         (5, "describe", '{"elementType":"Contacts"}'), (6, "describe", '["Contacts"]'), (7, "RETRIEVE", None)],
-        "command_id long, operation string, params string")
-    got = {r.command_id: r for r in services.invoke_operation(commands, services.record_handlers(records)).collect()}
+         (5, "describe", '{"elementType":"Contacts"}'), (6, "describe", '["Contacts"]'), (7, "RETRIEVE", None),
+         (8, "describe", None), (9, "describe", '{"elementType":"Ticket"}')],
+        "command_id long, operation string, params string").withColumn("session_name", F.lit("made-up"))
+    handlers = services.record_handlers(records, inputs.catalog(spark))
+    got = {r.command_id: r for r in services.invoke_operation(commands, handlers).collect()}
     assert json.loads(got[1].result) == {"id": "12x1", "lastname": "Ode"}
-    assert json.loads(got[5].result) == {"name": "Contacts", "idPrefixes": ["12"], "fields": ["id", "lastname"]}
-    assert {n: json.loads(got[n].error)["code"] for n in (2, 3, 4, 6, 7)} == {
-        2: "RECORD_NOT_FOUND", 3: "MISSING_PARAMETER", 4: "UNKNOWN_OPERATION", 6: "MISSING_PARAMETER",
-        7: "UNKNOWN_OPERATION"}
+    assert json.loads(got[5].result) == {"name": "Contacts", "idPrefix": "12", "fields": ["id", "lastname"]}
+    assert json.loads(got[9].result) == {"name": "Ticket", "idPrefix": "43", "fields": []}
+    assert {n: json.loads(got[n].error)["code"] for n in (2, 3, 4, 6, 7, 8)} == {
+        2: "RECORD_NOT_FOUND", 3: "INVALID_PARAMETERS", 4: "UNKNOWN_OPERATION", 6: "INVALID_PARAMETERS",
+        7: "UNKNOWN_OPERATION", 8: "MISSING_PARAMETER"}
 
 
 def test_every_recorded_operation_gets_one_answer(spark, sf001):
