@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ..functions import jsonval as J
 from ..functions import maps
+from ..functions.decoding import decode
 from ..functions.ids import id_prefix
 from ..sources.tables import POSITION
 
-KEY_FIELDS = ["operation", "module"]
+KEY_SCHEMA = "operation string, module string"
 OWNER_FIELD = "assigned_user_id"
 
 
@@ -33,27 +34,7 @@ def decode_keys(messages: DataFrame) -> DataFrame:
     """Adds ``operation``, ``module`` and ``reason`` decoded from the key against the fixed key
     schema.  ``reason`` is 'null', 'invalid_json', 'not_object', 'unknown_field', 'wrong_type' or
     null when the key fits; the decoded texts are null unless it fits."""
-    parsed = messages.withColumn("_k", J.parse(F.col("key"))).withColumn("_kobj", J.as_object(F.col("_k")))
-    k, obj = F.col("_k"), F.col("_kobj")
-    extra = F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(f) for f in KEY_FIELDS]))) > 0
-    op_v = F.try_element_at(obj, F.lit("operation"))
-    mod_v = F.try_element_at(obj, F.lit("module"))
-    op_k = J.member_kind(op_v)
-    mod_k = J.member_kind(mod_v)
-    wrong = ~(op_k.isNull() | op_k.isin("string", "null")) | ~(mod_k.isNull() | mod_k.isin("string", "null"))
-    reason = (
-        F.when(F.col("key").isNull(), "null")
-        .when(k.isNull(), "invalid_json")
-        .when(obj.isNull(), "not_object")
-        .when(extra, "unknown_field")
-        .when(wrong, "wrong_type")
-    )
-    return (
-        parsed.withColumn("reason", reason)
-        .withColumn("operation", F.when(F.col("reason").isNull(), J.variant_text(op_v)))
-        .withColumn("module", F.when(F.col("reason").isNull(), J.variant_text(mod_v)))
-        .drop("_k", "_kobj")
-    )
+    return decode(messages, "key", KEY_SCHEMA, "_key").select("*", "_key.*").drop("_key")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -92,25 +73,13 @@ def route_changes(messages: DataFrame, mappings: DataFrame) -> DataFrame:
     exactly 'update' or 'delete' -> skip; a null or unmapped module -> 'unmapped_module'; an update
     needs an object value with a string id and a delete a JSON string value -> 'bad_value'.
     """
-    parsed = (
-        messages.withColumn("_kobj", J.as_object(J.parse(F.col("key"))))
-        .withColumn("_v", J.parse(F.col("value")))
-    )
-    obj = F.col("_kobj")
-    extra = F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(f) for f in KEY_FIELDS]))) > 0
-    op_v = F.try_element_at(obj, F.lit("operation"))
-    mod_v = F.try_element_at(obj, F.lit("module"))
-    mod_k = J.member_kind(mod_v)
-    bad_key = (
-        obj.isNull() | extra | (J.member_kind(op_v) != "string")
-        | ~(mod_k.isNull() | mod_k.isin("string", "null"))
-    )
+    parsed = decode(messages, "key", KEY_SCHEMA, "_key", "_misfit").withColumn("_v", J.parse(F.col("value")))
     v = F.col("_v")
     decoded = parsed.select(
         *messages.columns,
-        F.coalesce(bad_key, F.lit(True)).alias("_bad_key"),
-        J.variant_text(op_v).alias("_op"),
-        J.variant_text(mod_v).alias("_module"),
+        F.col("_key.operation").isNull().alias("_bad_key"),
+        F.col("_key.operation").alias("_op"),
+        F.col("_key.module").alias("_module"),
         J.string_member(v, "id").alias("_update_id"),
         F.when(J.json_kind(F.col("value"), v) == "string", v.cast("string")).alias("_delete_id"),
     )

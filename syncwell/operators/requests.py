@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import jsonval as J
 from ..functions import maps
+from ..functions.decoding import decode
 from ..functions.ids import record_number, sequence_numbers
 from ..functions.lineage import materialize
 from ..functions.times import parse_utc_seconds
@@ -33,12 +34,8 @@ def route_requests(messages: DataFrame, topics: dict[str, str] | None = None) ->
     """Adds ``action`` (lookup, create, revise, ignore or reject), ``reason`` and the seven
     decoded key fields to every message row (copies included)."""
     t = {**DEFAULT_TOPICS, **(topics or {})}
-    messages_in = messages
-    messages = messages.withColumn("_kobj", J.as_object(J.parse(F.col("key"))))
-    obj = F.col("_kobj")
-    extra = F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(f) for f in KEY_FIELDS]))) > 0
-    wrong = F.exists(F.map_values(obj), lambda v: ~J.member_kind(v).isin("string", "null"))
-    bad_key = F.coalesce(obj.isNull() | extra | wrong, F.lit(True))
+    decoded = decode(messages, "key", ", ".join(f"{f} string" for f in KEY_FIELDS), "_key", "_misfit")
+    bad_key = F.col("_misfit").isNotNull()
     by_topic = (
         F.when(F.col("topic") == t["get"], "lookup")
         .when(F.col("topic").isin(t["save"], t["signed"]), "create")
@@ -50,14 +47,11 @@ def route_requests(messages: DataFrame, topics: dict[str, str] | None = None) ->
         F.when(bad_key, "bad_key")
         .when(by_topic.isin("create", "revise") & ~value_is_object, "bad_value")
     )
-    decoded = [
-        F.when(~bad_key, J.variant_text(F.try_element_at(obj, F.lit(f)))).alias(f) for f in KEY_FIELDS
-    ]
-    return messages.select(
-        *messages_in.columns,
+    return decoded.select(
+        *messages.columns,
         F.when(reason.isNotNull(), "reject").otherwise(by_topic).alias("action"),
         reason.alias("reason"),
-        *decoded,
+        "_key.*",
     )
 
 

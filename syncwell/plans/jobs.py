@@ -199,9 +199,11 @@ def purge(spark: SparkSession, folder: str, out: str) -> str:
     return path
 
 
-def quarantine(spark: SparkSession, folder: str, out: str) -> str:
-    """The change messages that do not decode, with the reason."""
-    return _write(PC.change_quarantine(spark, folder), f"{out}/change_quarantine")
+def quarantine(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """The change messages that replication rejects, and the keys that do not decode, with the reasons."""
+    keys = PC.decode_messages(spark, folder).where("reason is not null").select(*POSITION, "reason")
+    return {"changes": _write(PC.change_quarantine(spark, folder), f"{out}/change_quarantine"),
+            "keys": _write(keys, f"{out}/key_quarantine")}
 
 
 def index(spark: SparkSession, folder: str, out: str) -> dict[str, str]:

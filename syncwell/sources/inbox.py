@@ -10,55 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonval as J
+from ..functions.decoding import decode
 
 TEXT_FIELDS = ["SquareId", "TimeInterval", "CountryCode", "SmsInActivity", "SmsOutActivity",
                "CallInActivity", "CallOutActivity", "InternetTrafficActivity"]
 USER_FIELDS = ["firstName", "lastName"]
 ACTIVITY_COLUMNS = TEXT_FIELDS + ["user"]
-SCALAR = ["string", "null", "number", "boolean"]
-
-
-def _scalar_ok(v) -> F.Column:
-    k = J.member_kind(v)
-    return k.isNull() | k.isin(*SCALAR)
+ACTIVITY_SCHEMA = (", ".join(f"{f} string" for f in TEXT_FIELDS)
+                   + ", user struct<" + ", ".join(f"{f}: string" for f in USER_FIELDS) + ">")
 
 
 def decode_activity(files: DataFrame) -> DataFrame:
     """Adds ``reason`` (null when the body fits the activity schema) and the nine schema columns.
 
-    A leading byte-order mark is ignored.  Reasons: 'invalid_json', 'not_object',
-    'unknown_field' (a field outside the schema at either level) and 'wrong_type' (an object or
-    array where text is expected, or a ``user`` that is not an object).  Absent and JSON-null
-    fields are null; strings are kept exactly."""
-    parsed = (
-        files.withColumn("_v", J.parse(J.strip_bom(F.col("body"))))
-        .withColumn("_obj", J.as_object(F.col("_v")))
-        .withColumn("_uobj", J.as_object(F.try_element_at(F.col("_obj"), F.lit("user"))))
-    )
-    v, obj, uobj = F.col("_v"), F.col("_obj"), F.col("_uobj")
-    user = F.try_element_at(obj, F.lit("user"))
-    u_kind = J.member_kind(user)
-    extra_top = F.size(F.array_except(F.map_keys(obj), F.array(*[F.lit(f) for f in ACTIVITY_COLUMNS]))) > 0
-    extra_user = F.coalesce(F.size(F.array_except(F.map_keys(uobj), F.array(*[F.lit(f) for f in USER_FIELDS]))) > 0, F.lit(False))
-    wrong = ~(u_kind.isNull() | u_kind.isin("null", "object"))
-    for f in TEXT_FIELDS:
-        wrong = wrong | ~_scalar_ok(F.try_element_at(obj, F.lit(f)))
-    for f in USER_FIELDS:
-        wrong = wrong | ~F.coalesce(_scalar_ok(F.try_element_at(uobj, F.lit(f))), F.lit(True))
-    reason = (
-        F.when(v.isNull(), "invalid_json")
-        .when(obj.isNull(), "not_object")
-        .when(extra_top | extra_user, "unknown_field")
-        .when(wrong, "wrong_type")
-    )
-    user_struct = F.when(uobj.isNotNull(), F.struct(
-        *[J.variant_text(F.try_element_at(uobj, F.lit(f))).alias(f) for f in USER_FIELDS]))
-    return parsed.select(
-        *files.columns,
-        reason.alias("reason"),
-        *[J.variant_text(F.try_element_at(obj, F.lit(f))).alias(f) for f in TEXT_FIELDS],
-        user_struct.alias("user"),
-    )
+    A leading byte-order mark is ignored.  Numbers and booleans count as text, strings are kept exactly,
+    and absent and JSON-null fields are null."""
+    body = J.strip_bom(F.col("body"))
+    return decode(files, body, ACTIVITY_SCHEMA, "_activity", scalars_as_text=True).select(*files.columns, "reason", "_activity.*")
 
 
 def read_json_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
