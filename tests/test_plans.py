@@ -26,9 +26,9 @@ def test_no_python_in_the_plan(spark, fn):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan
 
 
-def test_python_only_for_the_document_merge(spark):
+def test_documents_merge_without_python(spark):
     plan = _plan(documents.index_apply_commands(spark, data_dir("sf0.001")))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    assert "InPandas" not in plan and "Python" not in plan and "InArrow" not in plan
 
 
 def test_cursor_window_reaches_the_scan(spark):
