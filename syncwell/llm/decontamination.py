@@ -6,6 +6,9 @@ buckets, and its signature is the smallest hash in each bucket.  A shingle that
 a document then survives in the signature at a rate that does not fall with the document's length.
 Any common signature value makes a candidate, and the exact share of the item's shingles decides.
 
+An item of fewer words than a shingle is one shingle of its own length, and documents are searched
+for runs of that many words.
+
 Buckets are prefixes of the hash.  So a hash that is the smallest of its bucket stays so in any
 finer division, and one number per item hash tells from which size on it belongs to the signature.
 """
@@ -13,6 +16,7 @@ finer division, and one number per item hash tells from which size on it belongs
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,25 +69,17 @@ def item_signature(hashes: Column) -> Column:
     return let(F.sort_array(hashes), ranked)
 
 
-def find_contained(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
-                   item_key: str = "item_id", item_text: str = "text",
-                   min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """Pairs of a document and an item of which it holds ``min_containment`` of the distinct
-    five-word shingles or more: key, item_key, n_shingles (of the item), n_shared and containment.
-
-    Letter case is ignored.  Null texts and items under five words match nothing; repeated rows
-    give one pair for each document key and item key."""
-    known = written(
-        items.select(F.col(item_key).alias("item"), shingles(_normal(F.col(item_text)), SHINGLE_WORDS).alias("wanted"))
-        .where(F.size("wanted") > 0).dropDuplicates(), "items")
+def _find(texts: DataFrame, items: DataFrame, size: int, min_containment: float) -> DataFrame:
+    """Pairs for items (item, words) that have shingles of ``size`` words, in documents (key, text)."""
+    known = written(items.select("item", shingles(F.col("words"), size).alias("wanted")).dropDuplicates(), "item-shingle-sets")
     smallest = known.agg(F.min(F.size("wanted"))).first()[0] or 1
     finer = extra_bits(smallest, min_containment)
     signatures = written(
         known.select("item", F.explode_outer(item_signature(F.flatten(F.transform(
-            "wanted", lambda s: window_hashes(F.split(s, " "), SHINGLE_WORDS))))).alias("s")).select("item", "s.*"), "item-signatures")
+            "wanted", lambda s: window_hashes(F.split(s, " "), size))))).alias("s")).select("item", "s.*"), "item-signatures")
     probes = (
-        docs.select(F.col(key).alias("key"), let(_normal(F.col(text)), lambda w: let(
-            window_hashes(w, SHINGLE_WORDS), lambda h: document_signature(h, finer))).alias("s"))
+        texts.select("key", let(_normal(F.col("text")), lambda w: let(
+            window_hashes(w, size), lambda h: document_signature(h, finer))).alias("s"))
         .select("key", F.col("s.bits").alias("bits"), F.explode_outer("s.values").alias("value")))
     candidates = written(
         probes.join(signatures, "value").where(F.col("bits") >= F.col("from_bits")).select("key", "item").distinct(),
@@ -91,18 +87,37 @@ def find_contained(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     wanted = written(known.select("item", F.size("wanted").cast("long").alias("n_shingles"),
                                   F.explode_outer("wanted").alias("shingle")), "item-shingles")
     own = (
-        docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        .join(candidates.select("key").distinct(), "key", "left_semi")
-        .select("key", F.explode_outer(shingles(_normal(F.col("text")), SHINGLE_WORDS)).alias("shingle")))
+        texts.join(candidates.select("key").distinct(), "key", "left_semi")
+        .select("key", F.explode_outer(shingles(_normal(F.col("text")), size)).alias("shingle")))
     return (
         own.join(wanted, "shingle").groupBy("key", "item", "n_shingles")
         .agg(F.count_distinct("shingle").alias("n_shared"))
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-        .where(F.col("containment") >= min_containment)
-        .withColumnsRenamed({"key": key, "item": item_key}))
+        .where(F.col("containment") >= min_containment))
+
+
+def find_contained(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
+                   item_key: str = "item_id", item_text: str = "text",
+                   min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+    """Pairs of a document and an item of which it holds ``min_containment`` of the distinct
+    five-word shingles or more: key, item_key, n_shingles (of the item), n_shared and containment.
+
+    An item of one to four words is found where all its words follow each other.  Letter case is
+    ignored.  Texts that are null or have no words match nothing; repeated rows give no further pairs."""
+    split = items.select(F.col(item_key).alias("item"), _normal(F.col(item_text)).alias("words"))
+    known = written(
+        split.where(F.size("words") > 0)
+        .withColumn("size", F.least(F.size("words"), F.lit(SHINGLE_WORDS))).dropDuplicates(), "items")
+    # One search for each length of shingles, of which there are five at most.
+    sizes = [r.size for r in known.select("size").distinct().orderBy("size").collect()] or [SHINGLE_WORDS]
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    found = [_find(texts, known.where(F.col("size") == size), size, min_containment) for size in sizes]
+    return reduce(DataFrame.union, found).withColumnsRenamed({"key": key, "item": item_key})
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold an item of ``items``.  Rows with a null key stay."""
+    """``docs`` without the documents that hold an item of ``items``.  Rows with a null key stay.
+
+    An item of one common word takes out every document with that word, so leave such items out of ``items``."""
     found = written(find_contained(docs, items, key, text).select(F.col(key).alias("_found")).distinct(), "contaminated")
     return docs.join(found, docs[key] == found["_found"], "left_anti")

@@ -17,7 +17,9 @@ from syncwell.llm.storage import written
 from syncwell.llm.text import window_hashes, words
 
 MIN_SITES = 10
-MIN_WORDS = 3
+# A line under three words can be an ordinary short sentence, so it must be on four times as many sites.
+SHORT_WORDS = 3
+SHORT_FACTOR = 4
 # Base-2 logarithm of a sketch's registers; its standard error is about 1.04 / sqrt(2 ** LOG_REGISTERS).
 LOG_REGISTERS = 10
 # Estimates this close to the limit (five standard errors) are counted exactly.
@@ -31,28 +33,27 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _hashes(text: Column, min_words: int) -> Column:
-    """Distinct hashes of the lines with at least ``min_words`` words."""
-    inner = rf"\S+(\s+\S+){{{min_words - 1}}}"
-    return F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda a: a.rlike(inner)), line_hash))
-
-
-def lines_of(docs: DataFrame, key: str, site: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row (key, site, line) for each document and distinct line hash."""
-    return docs.select(F.col(key).alias("key"), F.col(site).alias("site"),
-                       F.explode_outer(_hashes(F.col(text), min_words)).alias("line")).where(
-                           F.col("line").isNotNull())
+def lines_of(docs: DataFrame, key: str, site: str, text: str) -> DataFrame:
+    """One row (key, site, line, short) for each document and distinct line hash, blank lines left out."""
+    long_line = rf"\S+(\s+\S+){{{SHORT_WORDS - 1}}}"
+    lines = F.array_distinct(F.transform(
+        F.filter(F.split(F.col(text), "\n"), lambda a: a.rlike(r"\S")),
+        lambda a: F.struct(line_hash(a).alias("line"), (~a.rlike(long_line)).alias("short"))))
+    return docs.select(F.col(key).alias("key"), F.col(site).alias("site"), F.explode_outer(lines).alias("found")).where(
+        "found is not null").select("key", "site", "found.*")
 
 
 def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes (``line``) of the lines found on ``min_sites`` or more distinct sites."""
+    """Hashes (``line``) of the lines found on ``min_sites`` or more distinct sites; short lines need
+    ``SHORT_FACTOR`` times as many."""
+    limit = F.when(F.bool_or("short"), SHORT_FACTOR * min_sites).otherwise(min_sites).alias("limit")
     estimates = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", LOG_REGISTERS)).alias("sites"))
-    wide = written(estimates.where(F.col("sites") >= min_sites * (1 - MARGIN)), "wide-lines")
-    near = wide.where(F.col("sites") <= min_sites * (1 + MARGIN)).select("line")
-    exact = (lines.join(near, "line").groupBy("line").agg(F.count_distinct("site").alias("sites"))
-             .where(F.col("sites") >= min_sites))
-    return wide.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line").union(exact.select("line"))
+        limit, F.hll_sketch_estimate(F.hll_sketch_agg("site", LOG_REGISTERS)).alias("sites"))
+    wide = written(estimates.where(F.col("sites") >= F.col("limit") * (1 - MARGIN)), "wide-lines")
+    sure = F.col("sites") > F.col("limit") * (1 + MARGIN)
+    exact = (lines.join(wide.where(~sure).select("line", "limit"), "line").groupBy("line", "limit")
+             .agg(F.count_distinct("site").alias("sites")).where("sites >= limit"))
+    return wide.where(sure).select("line").union(exact.select("line"))
 
 
 def copied_texts(texts: DataFrame) -> DataFrame:
@@ -95,30 +96,30 @@ def remove_boilerplate(docs: DataFrame, key: str = "doc_id", site: str = "source
     A copy of a document on another site keeps its whole text if over half of its characters would go:
     its lines are on many sites because the document is, which is the business of document
     deduplication.  So does a document without any other line, which has no text of its own.  Null and
-    empty texts, and lines under three words, stay as they are.  A null site counts as no site.  Rows
-    that share a key are each cleaned of the lines found in any of them."""
+    empty texts and blank lines stay as they are.  A null site counts as no site.  Rows that share a key
+    are each cleaned of the lines found in any of them."""
     lines = written(lines_of(docs, key, site, text), "lines")
     common = written(boilerplate(lines, min_sites), "boilerplate")
-    found = lines.join(common, "line").groupBy("key").agg(F.collect_set("line").alias("common_lines"))
-    found = written(found, "documents-with-boilerplate").withColumnsRenamed({"key": "_key", "common_lines": "_common"})
+    found = written(lines.join(common, "line").groupBy("key").agg(F.collect_set("line").alias("common")),
+                    "documents-with-boilerplate").withColumnRenamed("key", "found_key")
 
-    rest = F.array_join(F.filter(F.split(F.col(text), "\n"),
-                                 lambda a: ~F.array_contains(F.col("_common"), line_hash(a))), "\n")
+    # The rows travel as one struct, so that their column names cannot clash with those used here.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    whole = F.col("doc")[text]
+    rest = F.array_join(F.filter(F.split(whole, "\n"), lambda a: ~F.array_contains(F.col("common"), line_hash(a))), "\n")
     # Such documents grow with the corpus, so the join is a shuffled one at every size.
-    joined = docs.join(found.hint("merge"), docs[key] == found["_key"], "left")
-    joined = written(joined.select(*[docs[c] for c in docs.columns],
-                                   F.when(F.col("_common").isNotNull(), rest).alias("_rest")), "cleaned-documents")
+    joined = rows.join(found.hint("merge"), F.col("doc")[key] == F.col("found_key"), "left")
+    joined = written(joined.select("doc", F.when(F.col("common").isNotNull(), rest).alias("rest")), "cleaned-documents")
 
-    whole, left = F.length(text), F.length("_rest")
     # A near copy of a text that loses over half loses a quarter at least.
-    copied = written(copied_texts(joined.where(4 * left <= 3 * whole).select(
-        F.col(site).alias("site"), F.col(text).alias("text"))), "copied-texts").select(F.col("node").alias("_node"))
-    mostly = F.coalesce((2 * left < whole) & F.col("_rest").rlike(r"\S"), F.lit(False))
-    cleaned = F.when(F.col("_rest").rlike(r"\S"), F.col("_rest")).otherwise(F.col(text))
+    copied = written(copied_texts(joined.where(4 * F.length("rest") <= 3 * F.length(whole)).select(
+        F.col("doc")[site].alias("site"), whole.alias("text"))), "copied-texts")
+    has_words = F.col("rest").rlike(r"\S")
+    mostly = F.coalesce((2 * F.length("rest") < F.length(whole)) & has_words, F.lit(False))
 
-    def with_text(rows: DataFrame, new: Column) -> DataFrame:
-        return rows.select(*[new.alias(c) if c == text else F.col(c) for c in docs.columns])
+    def with_text(part: DataFrame, new: Column) -> DataFrame:
+        return part.select(*[(new if c == text else F.col("doc")[c]).alias(c) for c in docs.columns])
 
-    short = joined.where(mostly).join(copied, F.xxhash64(text) == F.col("_node"), "left")
-    return with_text(joined.where(~mostly), cleaned).union(
-        with_text(short, F.when(F.col("_node").isNull(), F.col("_rest")).otherwise(F.col(text))))
+    short = joined.where(mostly).join(copied, F.xxhash64(whole) == F.col("node"), "left")
+    return with_text(joined.where(~mostly), F.when(has_words, F.col("rest")).otherwise(whole)).union(
+        with_text(short, F.when(F.col("node").isNull(), F.col("rest")).otherwise(whole)))

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwell.llm import (byte_bpe, decontamination, factorization, filter_audit, jaccard_join, lexical_search,
-                          line_dedup, near_dedup, passage_dedup, quality_rules, token_rollup, toxicity)
-from syncwell.llm.storage import shared_folder
+                          line_dedup, near_dedup, passage_dedup, quality_rules, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,13 +38,6 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.group_similar(_table(spark, folder, "documents"), shingle_words=4)
 
 
-def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens and documents by source, language and tokenizer version, after one batch with all documents."""
-    state = f"{shared_folder(spark)}/token-totals-{uuid.uuid4().hex}"
-    token_rollup.apply_batch(state, 0, token_rollup.count_tokens(_table(spark, folder, "documents")))
-    return token_rollup.totals(spark, state)
-
-
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document belongs to the rows that a classifier never learns from."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == fold

@@ -1,9 +1,10 @@
 """Token totals that follow a changing corpus without recounting it.
 
-A batch of changes becomes signed entries: a new document adds its count, a deleted one takes its
-count back, and a revised one does both.  Totals by source, language and tokenizer version are sums
-of the entries' per-batch sums.  A batch is written under its number with a commit marker last;
-a batch that is already committed is skipped, so a repeated batch changes nothing.
+Each batch stores the current row of every document it touches, and the signed change of the totals:
+a new document adds its count, a deleted one takes its count back, and a revised one does both.
+Totals by source, language and tokenizer version are sums of these changes.  A batch is written under
+its number with a commit marker last; a batch that is already committed is skipped, so a repeated
+batch changes nothing.  ``compact`` keeps the stored rows from growing with the number of revisions.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwell.llm.byte_bpe import RANK_FILE, ROWS_PER_BATCH, ByteBPE, read_ranks
-from syncwell.streaming import runner
+from syncwell.streaming import runner, versions
 
-GROUP = ["source", "lang", "version"]
+GROUP = ["source", "lang", "tokenizer"]
+DOCUMENT = ["key", "tokenizer"]
 
 
 def count_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", folder: str | None = None,
@@ -43,38 +45,53 @@ def apply_batch(state: str, batch: int, counts: DataFrame, deleted: DataFrame |
     """Commits one batch: ``counts`` (see ``count_tokens``) holds new and revised documents, ``deleted``
     the keys (``key``) of removed ones.  Returns False if the batch was committed before.
 
-    A key counts once: if ``counts`` repeats it, the entry with the most tokens stands.  A key in both
-    tables is deleted.  Deleting an unknown key does nothing.  Null keys are left out."""
+    Batches come in the order of their numbers; an earlier number than the last is an error.  A key
+    counts once: if ``counts`` repeats it, the entry with the most tokens stands.  A key in both tables
+    is deleted.  Deleting an unknown key does nothing.  Null keys are left out."""
     spark = counts.sparkSession
-    if batch in runner.committed_batches(spark, state):
+    committed = runner.committed_batches(spark, state)
+    if batch in committed:
         return False
-    new = (
-        counts.where("key is not null").groupBy("key", "version")
+    if committed and batch < committed[-1]:
+        raise ValueError(f"batch {batch} comes after batch {committed[-1]}")
+    changed = (
+        counts.where("key is not null").groupBy("key", F.col("version").alias("tokenizer"))
         .agg(F.max(F.struct("tokens", "source", "lang")).alias("x"))
-        .select("key", "x.source", "x.lang", "version", "x.tokens", F.lit(1).cast("long").alias("docs")))
-    touched = new.select("key", "version")
+        .select(*DOCUMENT, "x.source", "x.lang", "x.tokens", F.lit(True).alias("present")))
+    stored = versions.read(spark, state, "documents")
     if deleted is not None:
         gone = deleted.select("key").where("key is not null").distinct()
-        new = new.join(gone, "key", "left_anti")
-    if runner.committed_batches(spark, state):
-        current = (
-            runner.read_all_batches(spark, state, "entries").groupBy("key", *GROUP)
-            .agg(F.sum("tokens").alias("tokens"), F.sum("docs").alias("docs")).where("docs > 0"))
-        old = current.join(touched, ["key", "version"], "left_semi")
-        if deleted is not None:
-            old = old.union(current.join(gone, "key", "left_semi").select(old.columns)).distinct()
-        new = new.unionByName(old.withColumns({"tokens": -F.col("tokens"), "docs": -F.col("docs")}))
+        changed = changed.join(gone, "key", "left_anti")
+        if stored is not None:
+            removed = versions.newest(stored.join(gone, "key", "left_semi"), DOCUMENT).where("present")
+            changed = changed.unionByName(removed.withColumn("present", F.lit(False)).select(changed.columns))
     runner.begin_attempt(state, batch)
-    runner.write_batch(new, state, "entries", batch)
-    entries = runner.read_snapshot(spark, state, "entries", batch)
-    runner.write_batch(entries.groupBy(*GROUP).agg(F.sum("tokens").alias("tokens"), F.sum("docs").alias("docs")),
-                       state, "totals", batch)
+    runner.write_batch(changed, state, "documents", batch)
+    changed = runner.read_snapshot(spark, state, "documents", batch)
+    signed = changed.where("present").select(*GROUP, "tokens", F.lit(1).cast("long").alias("docs"))
+    if stored is not None:
+        before = versions.newest(stored.join(changed, DOCUMENT, "left_semi"), DOCUMENT).where("present")
+        signed = signed.unionByName(before.select(*GROUP, (-F.col("tokens")).alias("tokens"), F.lit(-1).cast("long").alias("docs")))
+    runner.write_batch(_summed(signed), state, "totals", batch)
     runner.mark_committed(spark, state, batch)
     return True
 
 
+def _summed(rows: DataFrame, *more: Column) -> DataFrame:
+    return rows.groupBy(*GROUP).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"), *more)
+
+
+def compact(spark: SparkSession, state: str) -> int | None:
+    """Combines all committed batches into one row per present document and one per group.  Returns the
+    last batch included, or None without any.  Later batches then read these rows instead of all revisions."""
+    return versions.compact(spark, state, {
+        "documents": lambda rows: versions.newest(rows, DOCUMENT).where("present"),
+        "totals": lambda rows: _summed(rows, F.max("version").alias("version"))})
+
+
 def totals(spark: SparkSession, state: str) -> DataFrame:
     """source, lang, version, docs and tokens over all committed batches; groups without documents are left out."""
-    return (
-        runner.read_all_batches(spark, state, "totals", "source string, lang string, version string, tokens long, docs long")
-        .groupBy(*GROUP).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")).where("docs > 0"))
+    changes = versions.read(spark, state, "totals")
+    if changes is None:
+        changes = spark.createDataFrame([], "source string, lang string, tokenizer string, docs long, tokens long")
+    return _summed(changes).where("docs > 0").withColumnRenamed("tokenizer", "version")

@@ -58,17 +58,25 @@ def test_rules_keep_the_verdict_in_any_order(docs):
 
 
 def test_short_items_in_long_documents_are_found(spark, docs):
-    items = spark.createDataFrame([(0, BASE[100:220]), (1, prose(9, 40)), (2, None), (3, "a b"), (4, " ".join(TEXTS[12].split()[9000:9012]))],
+    items = spark.createDataFrame([(0, BASE[100:220]), (1, prose(9, 40)), (2, None), (3, "a b"), (4, " ".join(TEXTS[12].split()[9000:9012])),
+                                   (5, "ONE two"), (6, " ".join(TEXTS[12].split()[9000:9003])), (7, "漢字")],
                                   "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_contained(docs, items).collect()}
 
-    def shingles(text):
-        w = WORD.findall((text or "").lower())
-        return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+    def words(text):
+        return WORD.findall((text or "").lower())
+
+    def shingles(text, size):
+        w = words(text)
+        return {tuple(w[i:i + size]) for i in range(len(w) - size + 1)}
 
-    expected = {(i, r.item_id) for r in items.collect() for i, t in enumerate(TEXTS)
-                if shingles(r.text) and len(shingles(r.text) & shingles(t)) >= 0.8 * len(shingles(r.text))}
-    assert found == expected and {(5, 0), (10, 0), (12, 4)} <= found
+    expected = set()
+    for r in items.collect():
+        size = min(5, len(words(r.text)))
+        wanted = shingles(r.text, size) if size else set()
+        expected |= {(i, r.item_id) for i, t in enumerate(TEXTS)
+                     if wanted and len(wanted & shingles(t, size)) >= 0.8 * len(wanted)}
+    assert found == expected and {(5, 0), (10, 0), (12, 4), (3, 5), (4, 5), (12, 6)} <= found
     assert decontamination.remove_contaminated(docs, items).count() == len(TEXTS) - len({d for d, _ in found})
     assert decontamination.find_contained(docs, items.limit(0)).count() == 0
 
@@ -83,6 +91,22 @@ def test_lines_on_many_sites_go(spark):
     assert all(out[i] == rows[i][1].replace(common + "\n", "") for i in range(24))
 
 
+def test_lines_go_by_their_number_of_sites(spark):
+    # Invented lines on 9 to 41 sites; short ones need four times as many.  Extra columns bear names used inside.
+    spread = {"Share": 39, "Read more": 40, "Top of page": 10, "All rights kept": 9, "Sign up now": 41}
+    rows = []
+    for site in range(45):
+        lines = [line for line, n in spread.items() if site < n]
+        rows.append((site, "\n".join([prose(site, 40), *lines, "", prose(site + 99, 9)]), f"site{site}", site, site, "n", "c"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, rest long, doc long, node string, common string")
+    out = line_dedup.remove_boilerplate(docs)
+    assert out.columns == docs.columns
+    for r, old in zip(sorted(out.collect()), rows):
+        kept = [x for x in old[1].split("\n") if spread.get(x, 0) < (40 if len(x.split()) < 3 else 10)]
+        assert tuple(r) == (old[0], "\n".join(kept), *old[2:])
+    assert line_dedup.remove_boilerplate(docs.limit(0)).count() == 0
+
+
 def test_short_pages_lose_header_and_footer_but_copies_stay(spark):
     # Invented pages: a header and footer around few words of their own, and a widely copied document.
     header, footer = prose(50, 12), prose(51, 12)
@@ -175,3 +199,15 @@ def test_token_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     gone = spark.createDataFrame([(3,), (99,), (3,)], "key long")
     assert token_rollup.apply_batch(state, 1, batch((1, "c", "en", 12), (4, "a", "en", 1)), gone)
     assert read() == {("a", "en"): (2, 6), ("c", "en"): (1, 12)}
+    # Compacting changes no total, and later batches still find the current rows.
+    assert token_rollup.compact(spark, state) == 1
+    assert read() == {("a", "en"): (2, 6), ("c", "en"): (1, 12)}
+    assert token_rollup.apply_batch(state, 2, batch((1, "c", "de", 3), (3, "b", None, 8)), spark.createDataFrame([(2,)], "key long"))
+    assert read() == {("a", "en"): (1, 1), ("c", "de"): (1, 3), ("b", None): (1, 8)}
+    with pytest.raises(ValueError):
+        token_rollup.apply_batch(str(state), -1, first)
+
+
+def test_totals_without_batches_are_empty(spark, tmp_path):
+    assert token_rollup.totals(spark, str(tmp_path / "none")).collect() == []
+    assert token_rollup.compact(spark, str(tmp_path / "none")) is None
