@@ -15,12 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncwell.llm.storage import written
 from syncwell.llm.text import SPACE, WORD_CHARACTER, let, window_hashes, words
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
-# Documents that are taken to order the rules.
+# Documents that are taken to order the rules, and how often each rule judges them.
 SAMPLE_ROWS = 300
+REPEATS = 3
+# Shorter differences between two jobs are noise.
+LEAST_SECONDS = 0.01
 
 
 def _only(text: Column, characters: str) -> Column:
@@ -58,22 +62,15 @@ def repeated_words(word_array: Column) -> Column:
             lambda a, s: F.struct((a["n"] + F.least(F.lit(3), s - a["last"])).alias("n"), s.alias("last")),
         )["n"]
 
-    def starts_of(hashes: Column, repeated: Column) -> Column:
-        """Positions whose hash is among ``repeated``: looked up one by one while these are few, else
-        found by sorting positions along with their hashes, which stays fast for very long texts."""
-        looked_up = F.filter(
-            F.transform(hashes, lambda h, i: F.when(F.array_contains(repeated, h), i)), lambda i: i.isNotNull())
+    def starts_of(hashes: Column) -> Column:
         ranked = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        by_sorting = let(ranked, lambda s: F.sort_array(F.transform(
+        return let(ranked, lambda s: F.sort_array(F.transform(
             F.filter(s, lambda x, i: (x["h"] == F.get(s, i - 1)["h"]) | (x["h"] == F.get(s, i + 1)["h"])),
             lambda x: x["i"])))
-        return F.when(F.size(repeated) <= 50, looked_up).otherwise(by_sorting)
 
     def of_hashes(hashes: Column) -> Column:
-        repeated = let(F.sort_array(hashes), lambda s: F.array_distinct(
-            F.filter(s, lambda h, i: h == F.get(s, i + 1))))
-        return let(repeated, lambda r: F.when(F.size(r) == 0, F.lit(0).cast("long")).otherwise(
-            covered(starts_of(hashes, r))))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(
+            covered(starts_of(hashes)))
 
     return let(window_hashes(word_array, 3), of_hashes)
 
@@ -106,23 +103,29 @@ STYLE_RULES = (
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text",
                 sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by falling number of rejections per second, measured on ``sample_rows`` documents.
+    """``rules`` by falling number of rejections per second, measured on about ``sample_rows`` documents.
 
-    The sample comes from the first partitions, so that no scan of the table is needed."""
-    rows = [(r[0],) for r in docs.select(F.col(text)).take(sample_rows)]
+    The sample comes from all partitions and stays in the shared folder.  A rule's time is that of a job
+    over the repeated sample, less the time of the same job without the rule."""
+    rows = docs.count()
     if not rows:
         return list(rules)
-    sample = docs.sparkSession.createDataFrame(rows, "text string").select(
-        F.coalesce("text", F.lit("")).alias("text"))
+    sample = written(docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).sample(
+        min(1.0, sample_rows / rows), seed=1), "rule-sample")
+    repeated = sample.select("text", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))).alias("run"))
 
-    def gain(rule: Rule) -> float:
-        rejected = let(words(F.col("text")), lambda w: rule.rejects(F.col("text"), w))
-        job = sample.agg(F.count_if(rejected))
+    def measured(rejects: Callable[[Column, Column], Column]) -> tuple[int, float]:
+        """Rejected rows, and seconds taken."""
+        job = repeated.agg(F.count_if(let(words(F.col("text")), lambda w: rejects(F.col("text"), w))))
         job.collect()  # the first run also compiles the rule
         began = time.perf_counter()
-        return job.first()[0] / (time.perf_counter() - began)
+        return job.first()[0], time.perf_counter() - began
 
-    gains = {rule.name: gain(rule) for rule in rules}
+    _, idle = measured(lambda text, w: F.size(w) < 0)
+    gains = {}
+    for rule in rules:
+        rejected, seconds = measured(rule.rejects)
+        gains[rule.name] = rejected / max(seconds - idle, LEAST_SECONDS)
     return sorted(rules, key=lambda rule: -gains[rule.name])
 
 
