@@ -20,6 +20,7 @@ from ..functions.times import parse_utc_seconds
 from ..sources.tables import POSITION
 from .changes import message_order
 from .ordered import fill_forward
+from .services import Handler, invoke_operation
 
 KEY_FIELDS = ["username", "module", "userID", "sessionID", "nameOrId", "nameOrIdFieldName", "date"]
 DEFAULT_TOPICS = {"get": "req.get", "save": "req.save", "signed": "req.signed", "update": "req.update"}
@@ -339,10 +340,62 @@ def states_after_each(base: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
 
+def run_creates(prepared: DataFrame, crm: DataFrame, catalog: DataFrame, numbers: Column | None = None,
+                methods: dict[str, Handler] | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """What the create requests among ``prepared`` writes add: the records, with ``new_id`` and their
+    fields as ``fmap``, and the requests that a create method refused (None without ``methods``).
+
+    ``methods`` maps create methods to handlers of ``services.invoke_operation``.  A handler gets the
+    payload as ``params``; the fields of its result are laid over the payload, and an ``id`` among them is
+    the record's.  Other methods create the record as it was sent.  Handlers are called once per call of
+    this function, so a batch that is repeated calls them again."""
+    creates, refused = prepared.where(F.col("action") == "create"), None
+    generated = F.col("new_id")
+    if methods:
+        creates = materialize(creates.withColumn("command_id", position_number()))
+        answers = materialize(invoke_operation(creates.where(F.col("method").isin(*methods)).select(
+            "command_id", F.col("userID").alias("session_name"), F.col("method").alias("operation"),
+            F.col("element").alias("params")), methods).select("command_id", "is_error", F.col("result").alias("_result")))
+        answered = creates.join(answers, "command_id", "left").drop("command_id")
+        refused = answered.where("is_error")
+        fields = J.as_object(J.parse(F.col("_result")))
+        creates = answered.where("is_error is not true").withColumn("element_map", F.when(
+            fields.isNotNull(), maps.overlay(F.col("element_map"), fields)).otherwise(F.col("element_map")))
+        generated = F.coalesce(J.string_member(J.parse(F.col("_result")), "id"), generated)
+    created = fresh_record_ids(creates, crm, catalog, "element_type", numbers).withColumn("new_id", generated)
+    return created.withColumn("fmap", maps.set_entry(F.col("element_map"), F.lit("id"), F.col("new_id").cast("variant"))), refused
+
+
+def _message(df: DataFrame, topic: str, value: Column, kind: str | None = None, key: Column | None = None) -> DataFrame:
+    """Rows for an output topic, with the position of the request that each answers."""
+    cols = [F.lit(topic).alias("topic"), F.col("topic").alias("request_topic"), "partition", "offset"]
+    if kind is not None:
+        cols.append(F.lit(kind).alias("kind"))
+    return df.select(*cols, (F.col("key") if key is None else key).alias("key"), value.alias("value"))
+
+
+def ticket_feed(created: DataFrame, feed_topic: str = FEED_TOPIC) -> DataFrame:
+    """Feed messages of the created records whose module has a ticket feed, keyed by barcode."""
+    barcode = J.variant_text(F.try_element_at(F.col("fmap"), F.lit("barcode")))
+    return _message(created.where("ticket_feed"), feed_topic, J.to_json_keep_nulls(F.col("fmap")), key=barcode)
+
+
+def dead_letters(lookups: DataFrame, revises: DataFrame, refused: DataFrame | None = None,
+                 error_topic: str = ERROR_TOPIC) -> DataFrame:
+    """Error messages for invalid ``lookups`` (see ``validate_lookups``), revises of unknown records and
+    refused creates."""
+    failed = revises.where(~F.col("accepted")).select(*POSITION, "key", "element_type", "element")
+    if refused is not None:
+        failed = failed.unionByName(refused.select(failed.columns))
+    return _message(lookups.where(F.col("error").isNotNull()), error_topic, F.col("error")).unionByName(
+        _message(failed, error_topic, J.to_json_keep_nulls(
+            F.struct(F.col("element_type").alias("elementType"), F.col("element").alias("element")))))
+
+
 def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: DataFrame,
                 notify_topic: str = NOTIFY_TOPIC, error_topic: str = ERROR_TOPIC,
                 feed_topic: str = FEED_TOPIC, numbers: Column | None = None,
-                registers: DataFrame | None = None) -> dict[str, DataFrame]:
+                registers: DataFrame | None = None, methods: dict[str, Handler] | None = None) -> dict[str, DataFrame]:
     """Serves one batch of routed requests (one row per position) against the CRM table.
 
     Returns ``replies``, ``errors``, ``feed`` (message rows for the three output topics), ``created``
@@ -351,13 +404,13 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
     ``revises`` (the commands).  Record fields stay JSON text and are parsed only for the records a
     revise touches and the modules a lookup searches.
 
-    ``numbers`` gives created records other numbers (see ``fresh_record_ids``).  ``registers`` holds what
-    earlier batches set: a revise older than that leaves those fields alone.
+    ``numbers`` gives created records other numbers (see ``fresh_record_ids``), and ``methods`` holds
+    handlers of create methods (see ``run_creates``).  ``registers`` holds what earlier batches set: a
+    revise older than that leaves those fields alone.
     """
     prepared = prepare_writes(routed, rules)
-    creates = prepared.where(F.col("action") == "create")
-    created = materialize(fresh_record_ids(creates, crm, catalog, "element_type", numbers).withColumn(
-        "fmap", maps.set_entry(F.col("element_map"), F.lit("id"), F.col("new_id").cast("variant"))))
+    created, refused = run_creates(prepared, crm, catalog, numbers, methods)
+    created = materialize(created)
     live = live_records(crm)
     created_recs = created.select(F.col("element_type").alias("module"), F.col("new_id").alias("id"),
                                   F.lit(None).cast("timestamp").alias("createdtime"),
@@ -366,16 +419,10 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
     revs = revise_commands(prepared, base.select("id"), payload="element_map")
     revs = materialize(revs if registers is None else without_superseded(revs, registers))
 
-    def out(df: DataFrame, topic: str, value: Column, kind: str | None = None, key: Column | None = None) -> DataFrame:
-        cols = [F.lit(topic).alias("topic"), F.col("topic").alias("request_topic"), "partition", "offset"]
-        if kind is not None:
-            cols.append(F.lit(kind).alias("kind"))
-        return df.select(*cols, (F.col("key") if key is None else key).alias("key"), value.alias("value"))
-
-    create_replies = out(created, notify_topic, J.to_json_keep_nulls(F.col("fmap")), "create")
+    create_replies = _message(created, notify_topic, J.to_json_keep_nulls(F.col("fmap")), "create")
     states = states_after_each(base, revs)
-    revise_replies = out(revs.where("accepted").join(states.drop("target_id"), POSITION),
-                         notify_topic, J.to_json_keep_nulls(F.col("fmap")), "revise")
+    revise_replies = _message(revs.where("accepted").join(states.drop("target_id"), POSITION),
+                              notify_topic, J.to_json_keep_nulls(F.col("fmap")), "revise")
 
     patches = final_patches(revs)
     joined = base.join(patches.withColumnRenamed("target_id", "id"), "id", "left") \
@@ -390,18 +437,10 @@ def serve_batch(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: Da
     matches = lookup_matches(valid, records, rules)
     found = matches.join(valid.select(*POSITION, "key"), POSITION) \
         .join(records.select(F.col("id").alias("record_id"), "fields"), "record_id")
-    lookup_replies = out(found, notify_topic, F.col("fields"), "lookup")
-    replies = create_replies.unionByName(revise_replies).unionByName(lookup_replies)
-
-    lookup_errors = out(valid.where(F.col("error").isNotNull()), error_topic, F.col("error"))
-    failed = revs.where(~F.col("accepted"))
-    write_errors = out(failed, error_topic, J.to_json_keep_nulls(
-        F.struct(F.col("element_type").alias("elementType"), F.col("element").alias("element"))))
-    errors = lookup_errors.unionByName(write_errors)
-
-    feed = out(created.where("ticket_feed"), feed_topic, J.to_json_keep_nulls(F.col("fmap")),
-               key=J.variant_text(F.try_variant_get(J.parse(F.col("value")), "$.barcode", "variant")))
-    return {"replies": replies, "errors": errors, "feed": feed, "created": created, "records": records, "revises": revs,
+    replies = create_replies.unionByName(revise_replies).unionByName(
+        _message(found, notify_topic, F.col("fields"), "lookup"))
+    return {"replies": replies, "errors": dead_letters(valid, revs, refused, error_topic),
+            "feed": ticket_feed(created, feed_topic), "created": created, "records": records, "revises": revs,
             "revised": records.where("revised").select("id", "fields").join(revision_times(revs), "id")}
 
 
@@ -440,9 +479,7 @@ def apply_writes(routed: DataFrame, crm: DataFrame, rules: DataFrame, catalog: D
     named = record_number(J.variant_text(F.try_element_at(F.col("element_map"), F.lit("id"))))
     highest = prepared.where(F.col("action") == "revise").select(F.max(F.when(named < 1 << 60, named)).alias("n"))
     numbers = F.greatest(number_base(crm).scalar(), highest.scalar()) + position_number()
-    creates = fresh_record_ids(prepared.where(F.col("action") == "create"), crm, catalog, "element_type", numbers)
-    created = materialize(created_rows(creates.withColumn(
-        "fmap", maps.set_entry(F.col("element_map"), F.lit("id"), F.col("new_id").cast("variant")))))
+    created = materialize(created_rows(run_creates(prepared, crm, catalog, numbers)[0]))
     records = crm.unionByName(created.select(*crm.columns))
     revises = revise_commands(prepared, records.where(~F.col("deleted")).select("id"), payload="element_map")
     return with_registers(records, field_registers(revises))

@@ -127,12 +127,14 @@ def publish_activity(spark: SparkSession, folder: str, out: str, batch: str, top
             "quarantine": _write(bad, f"{out}/activity_quarantine/batch={batch}")}
 
 
-def serve(spark: SparkSession, folder: str, out: str, batch: str) -> dict[str, str]:
+def serve(spark: SparkSession, folder: str, out: str, batch: str,
+          methods: dict[str, S.Handler] | None = None) -> dict[str, str]:
     """Serves the request topics once: replies, dead letters and the ticket feed are appended as
-    topic rows, and the CRM table with the created and revised records is written beside them."""
+    topic rows, and the CRM table with the created and revised records is written beside them.
+    ``methods`` holds handlers of create methods."""
     t = Tables(spark, folder)
     routed = Q.route_requests(t.request_messages).dropDuplicates(POSITION)
-    res = Q.serve_batch(routed, t.crm_records, t.routing_rules, t.module_catalog)
+    res = Q.serve_batch(routed, t.crm_records, t.routing_rules, t.module_catalog, methods=methods)
     msgs = res["replies"].drop("kind").unionByName(res["errors"]).unionByName(res["feed"])
     crm = Q.with_revisions(t.crm_records.unionByName(Q.created_rows(res["created"])), res["revised"])
     return {"messages": K.write_topic_rows(msgs, f"{out}/topics", batch),

@@ -95,11 +95,21 @@ def emit_replies(spark: SparkSession, folder: str, notify_topic: str = Q.NOTIFY_
 
 
 def emit_errors(spark: SparkSession, folder: str, error_topic: str = Q.ERROR_TOPIC) -> DataFrame:
-    return _serve(spark, folder, error_topic=error_topic)["errors"]
+    """Dead letters of invalid lookups and failed revises; of the CRM records only ids are read."""
+    t = Tables(spark, folder)
+    routed = _routed(t)
+    prepared = Q.prepare_writes(routed, t.routing_rules)
+    created, _ = Q.run_creates(prepared, t.crm_records, t.module_catalog)
+    ids = t.crm_records.where(~F.col("deleted")).select("id").unionByName(created.select(F.col("new_id").alias("id")))
+    return Q.dead_letters(Q.validate_lookups(routed, t.routing_rules),
+                          Q.revise_commands(prepared, ids, payload="element_map"), error_topic=error_topic)
 
 
 def emit_ticket_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return _serve(spark, folder)["feed"]
+    """Created tickets and subscriptions for the access feed; revises and lookups are not computed."""
+    t = Tables(spark, folder)
+    created, _ = Q.run_creates(Q.prepare_writes(_routed(t), t.routing_rules), t.crm_records, t.module_catalog)
+    return Q.ticket_feed(created)
 
 
 def serve_requests(spark: SparkSession, folder: str) -> DataFrame:

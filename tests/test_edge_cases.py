@@ -10,6 +10,7 @@ from syncwell.operators import capture as C
 from syncwell.operators import changes as CH
 from syncwell.operators import replica as R
 from syncwell.operators import requests as Q
+from syncwell.operators.services import failure, success
 from syncwell.sources import sinks
 
 from . import inputs as I
@@ -135,11 +136,11 @@ def test_audit_line_masks_the_session_id(spark):
     assert line.startswith("Topic - req.get, Key - ") and ", Partition - 1, Value: value " in line
 
 
-def _serve(spark, reqs, crm_rows):
+def _serve(spark, reqs, crm_rows, **more):
     msgs = spark.createDataFrame(
         [(t, 0, o, I.ts(o), k, v) for t, o, k, v in reqs], I.MSG)
     routed = Q.route_requests(msgs)
-    return Q.serve_batch(routed, I.crm(spark, crm_rows), I.rules(spark), I.catalog(spark))
+    return Q.serve_batch(routed, I.crm(spark, crm_rows), I.rules(spark), I.catalog(spark), **more)
 
 
 def test_revise_clears_a_null_field_and_keeps_an_absent_one(spark):
@@ -190,6 +191,27 @@ def test_ticket_create_then_revise_gives_two_replies_and_one_feed_message(spark)
     assert revised["seat"] == "B7" and revised["barcode"] == "B1" and revised["element_type"] == "Ticket"
 
 
+def test_create_method_result_reaches_reply_feed_and_dead_letters(spark):
+    def issue(commands):
+        """Invented ticket service: gives a barcode and an id, and refuses seats that start with X."""
+        seat = F.get_json_object("params", "$.seat")
+        return commands.select("command_id", F.when(seat.startswith("X"), failure("SOLD", "seat is taken")).otherwise(
+            success(F.to_json(F.struct(F.concat(F.lit("B-"), seat).alias("barcode"), F.lit("43x77").alias("id"))))).alias("body"))
+
+    reqs = [("req.signed", 1, I.request_key("orderTickets"), '{"barcode":"mine","seat":"A1"}'),
+            ("req.signed", 2, I.request_key("orderTickets"), '{"seat":"X1"}'),
+            ("req.save", 1, I.request_key("Contacts"), '{"n":1}')]
+    out = _serve(spark, reqs, [], methods={"createTitoli": issue})
+    replies = {(r.request_topic, r.offset): json.loads(r.value) for r in out["replies"].collect()}
+    assert set(replies) == {("req.signed", 1), ("req.save", 1)}
+    ticket = replies["req.signed", 1]
+    assert (ticket["barcode"], ticket["seat"], ticket["id"]) == ("B-A1", "A1", "43x77")
+    (feed,) = out["feed"].collect()
+    assert feed.key == "B-A1" and json.loads(feed.value) == ticket
+    (error,) = out["errors"].collect()
+    assert error.offset == 2 and json.loads(json.loads(error.value)["element"])["seat"] == "X1"
+
+
 def test_failed_revise_is_a_dead_letter_with_the_element_as_text(spark):
     reqs = [("req.update", 1, I.request_key("Contacts"), '{"id":"12x404","a":1}')]
     out = _serve(spark, reqs, [])
