@@ -3,6 +3,8 @@
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from syncwell.operators import requests as Q
 
 from . import inputs as I
@@ -35,3 +37,15 @@ def test_a_record_that_matches_by_id_and_by_name_is_found_once(spark):
     valid = Q.validate_lookups(Q.route_requests(msgs), I.rules(spark))
     found = Q.lookup_matches(valid, Q.live_records(crm), I.rules(spark), keep=("key",)).collect()
     assert sorted((r.record_id, json.loads(r.fields)["id"]) for r in found) == [("12x1", "12x1"), ("12x2", "12x2")]
+
+
+def test_stored_intermediates_leave_out_the_request_texts(spark):
+    msgs = spark.createDataFrame(
+        [("req.save", 0, 1, I.ts(1), I.request_key("Contacts"), '{"n":1}'),
+         ("req.update", 0, 2, I.ts(2), I.request_key("Contacts"), '{"id":"12x1","n":2}')], I.MSG)
+    crm = I.crm(spark, [("12x1", "Contacts", 1, False, {"id": "12x1"})])
+    out = Q.serve_batch(Q.route_requests(msgs), crm, I.rules(spark), I.catalog(spark))
+    assert not {"value", "element", "element_map", "sessionID"} & set(out["created"].columns)
+    assert not {"value", "element_map", "sessionID"} & set(out["revises"].columns)
+    assert out["revises"].where("accepted").select(F.count("element")).first()[0] == 0
+    assert sorted(r.kind for r in out["replies"].collect()) == ["create", "revise"]
