@@ -2,10 +2,12 @@
 
 import json
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from syncwell.operators import requests as Q
+from syncwell.streaming import jobs
 
 from . import inputs as I
 
@@ -49,3 +51,14 @@ def test_stored_intermediates_leave_out_the_request_texts(spark):
     assert not {"value", "element_map", "sessionID"} & set(out["revises"].columns)
     assert out["revises"].where("accepted").select(F.count("element")).first()[0] == 0
     assert sorted(r.kind for r in out["replies"].collect()) == ["create", "revise"]
+
+
+def test_written_replies_stay_small_for_a_popular_name(spark, tmp_path):
+    msgs, crm = _popular(spark, 600, 300)
+    for name, df in {"request_messages": msgs, "crm_records": crm, "routing_rules": I.rules(spark),
+                     "module_catalog": I.catalog(spark)}.items():
+        df.coalesce(1).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    jobs.serve(spark, f"{tmp_path}/in", f"{tmp_path}/state")
+    written = sum(f.stat().st_size for f in Path(tmp_path, "state", "messages").rglob("*.parquet"))
+    assert spark.read.parquet(f"{tmp_path}/state/messages").count() == 300 * 300 + 300
+    assert written < 90_300 * 2
